@@ -41,3 +41,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def _fs_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-compatible file system."""
+    return _fs_status(spark, path) is not None
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    status = _fs_status(spark, path)
+    return status is not None and status.isDirectory()
