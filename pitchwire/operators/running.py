@@ -28,15 +28,16 @@ _BUCKET = "_pw_bucket"
 
 def _with_buckets(df: DataFrame, lead: Column, rows_per_bucket: int, max_buckets: int) -> DataFrame:
     keyed = df.withColumn(_KEY, lead.cast("long"))
+    n_buckets = F.least(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)), F.lit(1)), F.lit(max_buckets))
+    # One scalar subquery (one small job) gives every bucketing parameter.
     stats = keyed.agg(
-        F.min(_KEY).alias("lo"),
-        F.max(_KEY).alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    n_buckets = F.least(F.greatest(F.ceil(F.col("n") / F.lit(rows_per_bucket)), F.lit(1)), F.lit(max_buckets))
-    lo = stats.select(F.col("lo")).scalar()
-    span = stats.select((F.col("hi") - F.col("lo") + F.lit(1)).cast("double")).scalar()
-    nb = stats.select(n_buckets.cast("long")).scalar()
+        F.struct(
+            F.min(_KEY).alias("lo"),
+            (F.max(_KEY) - F.min(_KEY) + F.lit(1)).cast("double").alias("span"),
+            n_buckets.cast("long").alias("nb"),
+        ).alias("s")
+    ).scalar()
+    lo, span, nb = stats.getField("lo"), stats.getField("span"), stats.getField("nb")
     bucket = F.least(F.floor((F.col(_KEY) - lo).cast("double") / span * nb), nb - F.lit(1)).cast("long")
     return keyed.withColumn(_BUCKET, F.coalesce(bucket, F.lit(0)))
 
@@ -55,28 +56,33 @@ def running_aggregate(
     ``values`` maps an output name to ``(column, "sum" | "max")``. The
     leading order column must be numeric or a timestamp. Rows with a NULL
     leading key sort first, as in an ascending Spark sort.
+
+    Plan: one shuffle of the rows by bucket (sorted within each), one
+    partially aggregated shuffle of per-bucket totals, and a broadcast of
+    at most ``max_buckets`` small rows.
     """
     lead = F.col(order_by[0])
     if dict(df.dtypes)[order_by[0]].startswith("timestamp"):
         lead = F.unix_micros(lead)
     tagged = _with_buckets(df, lead, rows_per_bucket, max_buckets)
+    for name, (c, _) in values.items():
+        tagged = tagged.withColumn(f"_pw_v_{name}", c)
+
+    def agg(kind: str):
+        return F.sum if kind == "sum" else F.max
+
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
-    w_all = Window.partitionBy(_BUCKET)
-    local = tagged
-    for name, (c, kind) in values.items():
-        fn = F.sum if kind == "sum" else F.max
-        local = local.withColumn(f"_pw_in_{name}", fn(c).over(w)).withColumn(f"_pw_all_{name}", fn(c).over(w_all))
-
-    totals = local.groupBy(_BUCKET).agg(*[F.first(f"_pw_all_{n}").alias(f"_pw_all_{n}") for n in values])
+    local = tagged.select(
+        *[c for c in tagged.columns if not c.startswith("_pw_v_")],
+        *[agg(kind)(f"_pw_v_{n}").over(w).alias(f"_pw_in_{n}") for n, (_, kind) in values.items()],
+    )
+    totals = tagged.groupBy(_BUCKET).agg(*[agg(kind)(f"_pw_v_{n}").alias(f"_pw_all_{n}") for n, (_, kind) in values.items()])
     # One row per bucket: a global window over it is small by construction.
     w_prev = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         _BUCKET,
-        *[
-            (F.sum if kind == "sum" else F.max)(F.col(f"_pw_all_{n}")).over(w_prev).alias(f"_pw_before_{n}")
-            for n, (_, kind) in values.items()
-        ],
+        *[agg(kind)(f"_pw_all_{n}").over(w_prev).alias(f"_pw_before_{n}") for n, (_, kind) in values.items()],
     )
     out = local.join(F.broadcast(before), _BUCKET, "left")
     for name, (_, kind) in values.items():
@@ -86,7 +92,7 @@ def running_aggregate(
         else:
             val = F.greatest(inside, prior)
         out = out.withColumn(name, val)
-    drop = [_KEY, _BUCKET] + [f"_pw_{p}_{n}" for n in values for p in ("in", "all", "before")]
+    drop = [_KEY, _BUCKET] + [f"_pw_{p}_{n}" for n in values for p in ("in", "before")]
     return out.drop(*drop)
 
 
