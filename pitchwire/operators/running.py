@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchwire.session import materialize as materialize_frame
+
 # Rows a bucket should hold on average, and the most buckets ever made.
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 17
@@ -26,8 +28,12 @@ _KEY = "_pw_key"
 _BUCKET = "_pw_bucket"
 
 
-def _with_buckets(df: DataFrame, lead: Column, rows_per_bucket: int, max_buckets: int) -> DataFrame:
+def _with_buckets(df: DataFrame, lead: Column, rows_per_bucket: int, max_buckets: int, materialize: bool) -> DataFrame:
     keyed = df.withColumn(_KEY, lead.cast("long"))
+    if materialize:
+        # Stats, windows and totals all read the input; write it once to the
+        # shared checkpoint folder instead of computing it three times.
+        keyed = materialize_frame(keyed, "running")
     n_buckets = F.least(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)), F.lit(1)), F.lit(max_buckets))
     # One scalar subquery (one small job) gives every bucketing parameter.
     stats = keyed.agg(
@@ -49,24 +55,27 @@ def running_aggregate(
     inclusive: bool = True,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add, per row, a running ``sum`` or ``max`` over all rows before it in
     ``order_by`` order (and the row itself when ``inclusive``).
 
     ``values`` maps an output name to ``(column, "sum" | "max")``. The
     leading order column must be numeric or a timestamp. Rows with a NULL
-    leading key sort first, as in an ascending Spark sort.
+    leading key sort first, as in an ascending Spark sort. With
+    ``materialize`` the input is written once as Parquet to the shared
+    checkpoint folder, so upstream work is not repeated per branch.
 
-    Plan: one shuffle of the rows by bucket (sorted within each), one
-    partially aggregated shuffle of per-bucket totals, and a broadcast of
-    at most ``max_buckets`` small rows.
+    Plan: one shuffle of the rows by bucket (sorted within each), a
+    partially aggregated shuffle of per-bucket totals, and a broadcast of at
+    most ``max_buckets`` small rows.
     """
     lead = F.col(order_by[0])
     if dict(df.dtypes)[order_by[0]].startswith("timestamp"):
         lead = F.unix_micros(lead)
-    tagged = _with_buckets(df, lead, rows_per_bucket, max_buckets)
     for name, (c, _) in values.items():
-        tagged = tagged.withColumn(f"_pw_v_{name}", c)
+        df = df.withColumn(f"_pw_v_{name}", c)
+    tagged = _with_buckets(df, lead, rows_per_bucket, max_buckets, materialize)
 
     def agg(kind: str):
         return F.sum if kind == "sum" else F.max

@@ -13,6 +13,7 @@ from pitchwire.functions import labels as L
 from pitchwire.functions.codec import encode_json
 from pitchwire.functions.taglists import format_team_tags, parse_tag_list, team_tags
 from pitchwire.operators import filters
+from pitchwire.operators.fanout import spread
 from pitchwire.operators.labels import label_tweets
 from pitchwire.operators.running import dense_ids
 from pitchwire.operators.windows import assign_windows
@@ -28,6 +29,11 @@ def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tweet_records(spark, tables_dir)
 
 
+def _tweets_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweets for jobs that parse tag lists, spread over all cores."""
+    return spread(_tweets(spark, tables_dir), "row_no")
+
+
 def verified_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweets by verified authors, whole rows."""
     return filters.verified_tweets(_tweets(spark, tables_dir))
@@ -85,13 +91,13 @@ CITY_LABELS_SQL = (
 
 def parse_hashtag_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags text parsed as a Python list/tuple of strings, or flagged."""
-    t = _tweets(spark, tables_dir)
+    t = _tweets_to_parse(spark, tables_dir)
     return t.select("row_no", parse_tag_list("hashtags").alias("tags")).withColumn("ok", F.col("tags").isNotNull())
 
 
 def team_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team tags of every tweet whose tags parse, and their stored form."""
-    t = _tweets(spark, tables_dir)
+    t = _tweets_to_parse(spark, tables_dir)
     tags = t.select("row_no", team_tags(parse_tag_list("hashtags")).alias("team_tags")).where(F.col("team_tags").isNotNull())
     return tags.withColumn("formatted", format_team_tags("team_tags"))
 
@@ -147,7 +153,7 @@ TWEET_WINDOWS_SQL = (
 
 def tweet_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every label the jobs use, derived once per tweet."""
-    labelled = label_tweets(_tweets(spark, tables_dir))
+    labelled = label_tweets(_tweets_to_parse(spark, tables_dir))
     return labelled.select(
         "row_no", "event_time", "verified", "verified_flag", "city", "loose_team", "bracketed_team", "team_tags"
     )

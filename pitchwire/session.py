@@ -58,3 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     status = _fs_status(spark, path)
     return status is not None and status.isDirectory()
+
+
+def materialize(df, label: str):
+    """Write a frame once as Parquet under the shared checkpoint folder and
+    read it back: later stages reuse it (with column pruning) instead of
+    recomputing it, and its lineage is cut."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
