@@ -110,3 +110,10 @@ def dense_ids(df: DataFrame, order_by: list[str], name: str = "id", start: int =
     gaps. The order columns must identify each row."""
     out = running_aggregate(df, order_by, {name: (F.lit(1).cast("long"), "sum")}, **kw)
     return out.withColumn(name, F.col(name) + F.lit(start - 1)) if start != 1 else out
+
+
+def with_audit_columns(df: DataFrame, order_by: list[str], start: int = 1, insert_time: bool = True, **kw) -> DataFrame:
+    """Add the columns a result table fills itself: an increasing ``id``
+    from ``start`` in ``order_by`` order, and the insert ``timestamp``."""
+    out = dense_ids(df, order_by, "id", start, **kw)
+    return out.withColumn("timestamp", F.current_timestamp()) if insert_time else out

@@ -38,13 +38,13 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str, batc
 def window_count_stream(records: DataFrame, mode: str = "complete", watermark: str = WATERMARK) -> DataFrame:
     """Verified tweets per 10-second window over a record stream.
 
-    ``complete`` re-sends every window each micro-batch, sorted, and late
-    records still revise their window (the watermark evicts nothing);
-    ``append`` emits a window once the watermark passes it and drops late
-    records; ``update`` emits the windows that changed.
+    ``complete`` re-sends every window each micro-batch, and late records
+    still revise their window (the watermark evicts nothing); ``append``
+    emits a window once the watermark passes it and drops late records;
+    ``update`` emits the windows that changed. Ordering is left to the sink:
+    a global sort per micro-batch is only paid where messages are sent.
     """
-    counts = verified_activity(decode_messages(records), watermark=watermark)
-    return counts.orderBy("start_time") if mode == "complete" else counts
+    return verified_activity(decode_messages(records), watermark=watermark)
 
 
 def start_window_counts(
@@ -55,9 +55,16 @@ def start_window_counts(
     to the windowed-count topic folder."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, out, batch_id)
-        if topic_dir:
-            append_segment(as_messages(df, WINDOW_TOPIC), topic_dir, batch_id)
+        if not topic_dir:
+            write_batch(df, out, batch_id)
+            return
+        df = df.persist()
+        try:
+            write_batch(df, out, batch_id)
+            # Messages go out in window order, as the topic's readers expect.
+            append_segment(as_messages(df.orderBy("start_time"), WINDOW_TOPIC), topic_dir, batch_id)
+        finally:
+            df.unpersist()
 
     return _start(window_count_stream(records, mode), checkpoint, trigger, mode, batch)
 
@@ -65,7 +72,7 @@ def start_window_counts(
 def file_window_count_stream(files: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """The verified windowed count over arriving CSV files (complete mode)."""
     rows = tweet_rows(split_records(files), keep=[])
-    return verified_activity(rows, watermark=watermark).orderBy("start_time")
+    return verified_activity(rows, watermark=watermark)
 
 
 def start_file_window_counts(files: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
