@@ -29,4 +29,5 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    # An explicit partition count: adaptive execution keeps it as asked.
     return df.repartition(cores, *keys)

@@ -218,3 +218,29 @@ def test_window_counts_on_static_frame_match_windowing(spark):
     df = spark.createDataFrame([(T0,), (T0 + dt.timedelta(seconds=9),), (T0 + dt.timedelta(seconds=10),), (None,)], "event_time timestamp")
     rows = sorted((r.start_time, r["count"]) for r in window_counts(df).collect())
     assert rows == [("2022-04-01 10:00:00", 2), ("2022-04-01 10:00:10", 1)]
+
+
+def test_stream_tables_equal_batch_rules(spark, odd):
+    from pitchwire.plans import results as R
+    from pitchwire.plans.streams import geo_location, team_mentions, verified_tweets
+
+    decoded = decode_messages(spark.read.parquet(f"{odd}/ingest_messages.parquet"))
+    for job, table in ((verified_tweets, R.VERIFIED), (geo_location, R.GEO), (team_mentions, R.TEAM)):
+        got = Counter(tuple(r) for r in job(spark, odd).select(*R.TABLE_COLUMNS[table]).collect())
+        exp = Counter(tuple(r) for r in R.stored_rows(decoded, table).collect())
+        assert got == exp and sum(got.values()) > 0
+
+
+def test_stream_router_equals_batch_router(spark, odd):
+    from pitchwire.plans.topic import decode_routed_messages, route_tweets
+
+    work = _tmp()
+    rec = read_topic_folder
+    folder = _tmp()
+    _split_topic(spark, odd, folder, 2, range(2))
+    jobs.start_router(rec(spark, folder, stream=True, max_files_per_trigger=1), f"{work}/topics", f"{work}/cp").awaitTermination()
+    topics = [read_topic_folder(spark, f"{work}/topics/{t}", stream=False) for t in ("VerifiedUserCheck", "GeoLocation", "TeamSpecific")]
+    back = decode_routed_messages(topics[0].unionByName(topics[1]).unionByName(topics[2]))
+    exp = route_tweets(decode_messages(spark.read.parquet(f"{odd}/ingest_messages.parquet"))).drop("partition", "offset")
+    key = lambda r: tuple(r)
+    assert Counter(map(key, back.collect())) == Counter(map(key, exp.select(*back.columns).collect()))
