@@ -56,6 +56,7 @@ def running_aggregate(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     materialize: bool = True,
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add, per row, a running ``sum`` or ``max`` over all rows before it in
     ``order_by`` order (and the row itself when ``inclusive``).
@@ -64,7 +65,9 @@ def running_aggregate(
     leading order column must be numeric or a timestamp. Rows with a NULL
     leading key sort first, as in an ascending Spark sort. With
     ``materialize`` the input is written once as Parquet to the shared
-    checkpoint folder, so upstream work is not repeated per branch.
+    checkpoint folder, so upstream work is not repeated per branch. With
+    ``partition_by`` the running values restart for every group (a few
+    groups, such as the tables a row is written to).
 
     Plan: one shuffle of the rows by bucket (sorted within each), a
     partially aggregated shuffle of per-bucket totals, and a broadcast of at
@@ -81,19 +84,20 @@ def running_aggregate(
         return F.sum if kind == "sum" else F.max
 
     end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
+    groups = [*partition_by, _BUCKET]
+    w = Window.partitionBy(*groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
     local = tagged.select(
         *[c for c in tagged.columns if not c.startswith("_pw_v_")],
         *[agg(kind)(f"_pw_v_{n}").over(w).alias(f"_pw_in_{n}") for n, (_, kind) in values.items()],
     )
-    totals = tagged.groupBy(_BUCKET).agg(*[agg(kind)(f"_pw_v_{n}").alias(f"_pw_all_{n}") for n, (_, kind) in values.items()])
+    totals = tagged.groupBy(*groups).agg(*[agg(kind)(f"_pw_v_{n}").alias(f"_pw_all_{n}") for n, (_, kind) in values.items()])
     # One row per bucket: a global window over it is small by construction.
-    w_prev = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*partition_by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
-        _BUCKET,
+        *groups,
         *[agg(kind)(f"_pw_all_{n}").over(w_prev).alias(f"_pw_before_{n}") for n, (_, kind) in values.items()],
     )
-    out = local.join(F.broadcast(before), _BUCKET, "left")
+    out = local.join(F.broadcast(before), groups, "left")
     for name, (_, kind) in values.items():
         inside, prior = F.col(f"_pw_in_{name}"), F.col(f"_pw_before_{name}")
         if kind == "sum":

@@ -216,8 +216,16 @@ def test_batch_tables_from_csv_match_python(spark, odd):
 
 
 def test_full_batch_ids_follow_export_order(spark, sf001):
+    import csv
+    import io
+
+    files = sorted(spark.read.parquet(f"{sf001}/tweet_files.parquet").collect(), key=lambda r: (r.modified_at, r.file_id))
+    texts = []
+    for f in files:
+        for rec in list(csv.reader(io.StringIO(f.body, newline="")))[1:]:
+            if len(rec) == 13 and B.city(rec[1] or None) and B.batch_bool(rec[7] or None)[1]:
+                texts.append(rec[9] or None)
     rows = batch.batch_tweet_tables_full(spark, sf001).where(F.col("table_name") == "geo_tweets_batch").collect()
-    csv_rows = batch.read_tweet_csv(spark, sf001)
-    assert len(rows) > 0 and csv_rows.count() > 0
-    ids = sorted(r.id for r in rows)
-    assert len(ids) == len(set(ids))
+    by_id = sorted(rows, key=lambda r: r.id)
+    assert [r.id for r in by_id] == list(range(1, len(texts) + 1))
+    assert [r.text for r in by_id] == texts

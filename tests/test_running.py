@@ -41,3 +41,12 @@ def test_no_single_task_window_over_rows(spark):
     plan = running_aggregate(df, ["id"], {"s": (F.col("v"), "sum")})._jdf.queryExecution().executedPlan().toString()
     # The only window without partitioning runs over bucket totals.
     assert "Window" in plan and "_pw_bucket" in plan
+
+
+def test_running_sum_per_group(spark):
+    rows = [(g, k, 1) for g in ("a", "b") for k in range(0, 300, 3 if g == "a" else 7)]
+    df = spark.createDataFrame(rows, "g string, k long, v long")
+    out = running_aggregate(df, ["k"], {"n": (F.col("v"), "sum")}, rows_per_bucket=10, partition_by=("g",)).collect()
+    for g in ("a", "b"):
+        got = sorted((r.k, r.n) for r in out if r.g == g)
+        assert [n for _, n in got] == list(range(1, len(got) + 1))
