@@ -179,3 +179,24 @@ def numbered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dense id from 1 in arrival order and one load time per run."""
     t = _tweets(spark, tables_dir).select("row_no")
     return dense_ids(t, ["row_no"]).select("row_no", "id", F.current_timestamp().alias("loaded_at"))
+
+
+def duplicate_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweets exported more than once, equal in all 13 fields (NULLs equal).
+
+    One row per repeated tweet: its fields, ``copies`` and the first and
+    last ``row_no``. Grouping is partial in every task, so even a group of
+    copies holding a large share of all rows reaches the shuffle as one row
+    per task.
+    """
+    t = _tweets(spark, tables_dir)
+    groups = t.groupBy(*TWEET_FIELDS).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no")
+    )
+    return groups.where(F.col("copies") > 1)
+
+
+DUPLICATE_TWEETS_SQL = (
+    f"SELECT {S.TWEET_COLUMNS.replace('row_no, ', '')}, count(*) AS copies, min(row_no) AS first_row_no, "
+    f"max(row_no) AS last_row_no FROM tweet_records GROUP BY ALL HAVING count(*) > 1"
+)

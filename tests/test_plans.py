@@ -31,6 +31,7 @@ SQL_JOBS = [
     (batch.geo_tweets_batch, batch.GEO_TWEETS_BATCH_SQL),
     (batch.team_tweets_batch, batch.TEAM_TWEETS_BATCH_SQL),
     (batch.batch_row_rejects, batch.BATCH_ROW_REJECTS_SQL),
+    (tweets.duplicate_tweets, tweets.DUPLICATE_TWEETS_SQL),
 ]
 
 
@@ -229,3 +230,21 @@ def test_full_batch_ids_follow_export_order(spark, sf001):
     by_id = sorted(rows, key=lambda r: r.id)
     assert [r.id for r in by_id] == list(range(1, len(texts) + 1))
     assert [r.text for r in by_id] == texts
+
+
+def test_daily_team_mentions_match_python(spark, odd):
+    exp = Counter()
+    for r in _records(spark, odd):
+        t, tags = B.event_time(r.date), B.tags(r.hashtags)
+        if t is None or tags is None or not B.bracketed(r.hashtags):
+            continue
+        for team in ("rcb", "csk"):
+            n = sum(1 for x in tags if team in x.lower())
+            if n:
+                exp[(t.strftime("%Y-%m-%d"), team.upper(), "tweets")] += 1
+                exp[(t.strftime("%Y-%m-%d"), team.upper(), "tags")] += n
+    got = Counter()
+    for r in windows.daily_team_mentions(spark, odd).collect():
+        got[(r.day, r.team, "tweets")] += r.tweets
+        got[(r.day, r.team, "tags")] += r.tags
+    assert got == exp and got
