@@ -43,7 +43,8 @@ TWEET_COLUMNS = (
 
 
 def window_start(t: str) -> str:
-    return f"to_timestamp(floor(epoch({t}) / 10) * 10)"
+    """Start of the epoch-aligned 10-second window, as a UTC timestamp."""
+    return f"make_timestamp(CAST(floor(epoch({t}) / 10) * 10 AS BIGINT) * 1000000)"
 
 
 def fmt(t: str) -> str:
