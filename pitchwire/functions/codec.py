@@ -40,20 +40,35 @@ def is_object_text(text: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def decode_fields(value: Column | str = "value") -> Column:
-    """Struct of the 13 tweet fields decoded from a binary JSON value.
+def parse_value(value: Column | str = "value") -> Column:
+    """The raw JSON parse of a binary value: the 13 fields as text plus the
+    parser's corrupt-record column. Use :func:`fields_from_parse` on it."""
+    return F.from_json(_col(value).cast("string"), _DECODE_SCHEMA, _DECODE_OPTIONS)
 
-    A value that is not valid UTF-8 holding one JSON object gives a struct
-    of NULLs (the record itself is kept).
+
+def fields_from_parse(value: Column | str, parsed: Column | str) -> list[Column]:
+    """The 13 decoded tweet fields from a value and its :func:`parse_value`.
+
+    A value that is not valid UTF-8 holding one JSON object gives NULLs;
+    bare ``NaN`` gives NULL.
     """
     raw = _col(value).cast("string")
-    parsed = F.from_json(raw, _DECODE_SCHEMA, _DECODE_OPTIONS)
+    parsed = _col(parsed)
     good = F.coalesce(F.is_valid_utf8(raw) & is_object_text(raw) & parsed[_CORRUPT].isNull(), F.lit(False))
-    fields = []
+    out = []
     for f in TWEET_FIELDS:
         v = parsed[f]
-        fields.append(F.when(good & (v != F.lit(_NAN_TEXT)), v).alias(f))
-    return F.struct(*fields)
+        out.append(F.when(good & (v != F.lit(_NAN_TEXT)), v).alias(f))
+    return out
+
+
+def decode_fields(value: Column | str = "value") -> Column:
+    """Struct of the 13 tweet fields decoded from a binary JSON value.
+
+    A value that is not valid UTF-8 holding one JSON object gives a struct
+    of NULLs (the record itself is kept).
+    """
+    return F.struct(*fields_from_parse(value, parse_value(value)))
 
 
 def reject_reason(value: Column | str = "value") -> Column:

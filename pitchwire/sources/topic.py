@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwire.functions.codec import decode_fields, value_text
+from pitchwire.functions.codec import fields_from_parse, parse_value, value_text
 from pitchwire.functions.labels import event_time
-from pitchwire.schema import TOPIC_RECORD_SCHEMA, TWEET_FIELDS
+from pitchwire.schema import TOPIC_RECORD_SCHEMA
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = True, **options) -> DataFrame:
@@ -50,14 +50,11 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     Each record stays a row - redeliveries included; a value that is not one
     JSON object gives NULL fields.
     """
-    decoded = records.select(
-        *keep,
-        F.col("timestamp").alias("broker_time"),
-        decode_fields("value").alias("_pw_t"),
-    )
-    return decoded.select(*keep, "broker_time", *[F.col(f"_pw_t.{f}").alias(f) for f in TWEET_FIELDS]).withColumn(
-        "event_time", event_time("date")
-    )
+    # The parse is its own projection: every field reads it, and the
+    # optimizer keeps an expensive expression with many readers in place.
+    parsed = records.select(*keep, F.col("timestamp").alias("broker_time"), "value", parse_value("value").alias("_pw_j"))
+    decoded = parsed.select(*keep, "broker_time", *fields_from_parse("value", "_pw_j"))
+    return decoded.withColumn("event_time", event_time("date"))
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
