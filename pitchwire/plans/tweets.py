@@ -178,7 +178,8 @@ def publish_raw_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def numbered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dense id from 1 in arrival order and one load time per run."""
     t = _tweets(spark, tables_dir).select("row_no")
-    return dense_ids(t, ["row_no"]).select("row_no", "id", F.current_timestamp().alias("loaded_at"))
+    # A bare column scan is cheap to repeat, so it is not materialized.
+    return dense_ids(t, ["row_no"], materialize=False).select("row_no", "id", F.current_timestamp().alias("loaded_at"))
 
 
 def duplicate_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
