@@ -148,15 +148,18 @@ def start_result_tables(
     decoded = decode_messages(records)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        outcomes = R.table_outcomes(df, keep=("partition", "offset")).persist()
         try:
             for table in tables:
-                good, bad = R.RULES[table](df, keep=("partition", "offset"))
-                stored = good.select(R.record_id(), *R.TABLE_COLUMNS[table], F.current_timestamp().alias("timestamp"))
+                mine = outcomes.where(F.col("table_name") == table)
+                stored = mine.where(F.col("reason").isNull()).select(
+                    R.record_id(), *R.TABLE_COLUMNS[table], F.current_timestamp().alias("timestamp")
+                )
                 write_batch(stored, f"{out_root}/{table}", batch_id)
-                write_batch(bad.select("partition", "offset", "reason"), f"{out_root}/{table}_refused", batch_id)
+                refused = mine.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+                write_batch(refused, f"{out_root}/{table}_refused", batch_id)
         finally:
-            df.unpersist()
+            outcomes.unpersist()
 
     return _start(decoded, checkpoint, trigger, "append", batch)
 

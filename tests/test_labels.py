@@ -80,3 +80,13 @@ def test_event_time_is_strict(spark):
     got = _one(spark, values, L.event_time)
     assert got[0].replace(tzinfo=None) == dt.datetime(2022, 4, 1, 10, 0, 0)
     assert got[1:] == [None] * (len(values) - 1)
+
+
+def test_split_rejects_first_reason_wins(spark):
+    from pitchwire.operators.rejects import not_null_checks, split_rejects
+
+    df = spark.createDataFrame([("a", "t"), (None, "t"), ("a", None), (None, None)], "user_name string, text string")
+    good, bad = split_rejects(df, not_null_checks("user_name", "text"))
+    assert good.count() == 1
+    got = sorted(((r.user_name, r.text, r.reason) for r in bad.collect()), key=repr)
+    assert got == sorted([(None, "t", "null_user_name"), ("a", None, "null_text"), (None, None, "null_user_name")], key=repr)

@@ -220,15 +220,25 @@ def test_window_counts_on_static_frame_match_windowing(spark):
     assert rows == [("2022-04-01 10:00:00", 2), ("2022-04-01 10:00:10", 1)]
 
 
-def test_stream_tables_equal_batch_rules(spark, odd):
-    from pitchwire.plans import results as R
+def test_stream_tables_match_python(spark, odd):
     from pitchwire.plans.streams import geo_location, team_mentions, verified_tweets
 
-    decoded = decode_messages(spark.read.parquet(f"{odd}/ingest_messages.parquet"))
-    for job, table in ((verified_tweets, R.VERIFIED), (geo_location, R.GEO), (team_mentions, R.TEAM)):
-        got = Counter(tuple(r) for r in job(spark, odd).select(*R.TABLE_COLUMNS[table]).collect())
-        exp = Counter(tuple(r) for r in R.stored_rows(decoded, table).collect())
-        assert got == exp and sum(got.values()) > 0
+    exp = {"v": Counter(), "g": Counter(), "t": Counter()}
+    for r in spark.read.parquet(f"{odd}/ingest_messages.parquet").collect():
+        d = B.decode(r.value)
+        if d["user_name"] is None or d["text"] is None:
+            continue
+        if B.verified(d["user_verified"]):
+            exp["v"][(d["user_name"], B.verified_flag(d["user_verified"]), d["text"])] += 1
+        if B.city(d["user_location"]):
+            exp["g"][(d["user_name"], d["text"], B.city(d["user_location"]))] += 1
+        tt = B.team_tags(d["hashtags"])
+        if B.bracketed(d["hashtags"]) and tt:
+            exp["t"][(d["user_name"], d["text"], "[" + ", ".join(tt).replace("'", "") + "]")] += 1
+    got_v = Counter((r.user_name, r.user_verified, r.text) for r in verified_tweets(spark, odd).collect())
+    got_g = Counter((r.user_name, r.text, r.location) for r in geo_location(spark, odd).collect())
+    got_t = Counter((r.user_name, r.text, r.hashtags) for r in team_mentions(spark, odd).collect())
+    assert (got_v, got_g, got_t) == (exp["v"], exp["g"], exp["t"])
 
 
 def test_stream_router_equals_batch_router(spark, odd):
