@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments stating the label rules, for reference queries.
+"""DuckDB SQL fragments stating the label rules, for checking queries.
 
-The reference queries run over the same Parquet tables registered as views
+The checking queries run over the same Parquet tables registered as views
 under their table names; tests compare each job with its query.
 """
 

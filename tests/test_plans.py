@@ -1,4 +1,4 @@
-"""Jobs over the tables, against reference SQL or plain-Python oracles."""
+"""Jobs over the tables, against DuckDB SQL or plain-Python oracles."""
 
 import datetime as dt
 from collections import Counter

@@ -94,7 +94,9 @@ def test_late_data_update_mode(spark):
 def test_stream_equals_batch(spark, sf001):
     got = streams.verified_window_counts_stream(spark, sf001).collect()
     batch = verified_activity(decode_messages(spark.read.parquet(f"{sf001}/ingest_messages.parquet"))).collect()
-    key = lambda r: (r.start_time, r.end_time, r["count"], tuple(r.usernames))
+    def key(r):
+        return (r.start_time, r.end_time, r["count"], tuple(r.usernames))
+
     assert sorted(map(key, got)) == sorted(map(key, batch))
 
 
@@ -209,7 +211,9 @@ def test_file_stream_equals_batch(spark, odd):
     got = streams.latest_snapshot(spark, f"{work}/out")
     rows = tweet_rows(split_records(spark.read.parquet(f"{odd}/tweet_files.parquet")), keep=[])
     exp = verified_activity(rows)
-    key = lambda r: (r.start_time, r["count"], tuple(r.usernames))
+    def key(r):
+        return (r.start_time, r["count"], tuple(r.usernames))
+
     assert sorted(map(key, got.collect())) == sorted(map(key, exp.collect()))
     assert spark.read.parquet(f"{work}/out").select("batch_id").distinct().count() == len(files)
 
@@ -252,5 +256,4 @@ def test_stream_router_equals_batch_router(spark, odd):
     topics = [read_topic_folder(spark, f"{work}/topics/{t}", stream=False) for t in ("VerifiedUserCheck", "GeoLocation", "TeamSpecific")]
     back = decode_routed_messages(topics[0].unionByName(topics[1]).unionByName(topics[2]))
     exp = route_tweets(decode_messages(spark.read.parquet(f"{odd}/ingest_messages.parquet"))).drop("partition", "offset")
-    key = lambda r: tuple(r)
-    assert Counter(map(key, back.collect())) == Counter(map(key, exp.select(*back.columns).collect()))
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, exp.select(*back.columns).collect()))
