@@ -24,6 +24,10 @@ _DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
 # How Spark renders a bare NaN token read into a string field.
 _NAN_TEXT = '"NaN"'
 
+# JSON tokens: a string, a number, a run of other characters, or any single
+# character. Strings come first, so digits inside them are never numbers.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\[\s\S])*+"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|[^"0-9-]++|[\s\S]'
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,10 +44,19 @@ def is_object_text(text: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every bare number turned into a string of its exact
+    text, so a parser into string fields keeps ``10000000.0`` as written
+    instead of re-rendering it as ``1.0E7``."""
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0)
+    quoted = F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t))
+    return F.array_join(quoted, "")
+
+
 def parse_value(value: Column | str = "value") -> Column:
     """The raw JSON parse of a binary value: the 13 fields as text plus the
     parser's corrupt-record column. Use :func:`fields_from_parse` on it."""
-    return F.from_json(_col(value).cast("string"), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    return F.from_json(quote_numbers(_col(value).cast("string")), _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
 def fields_from_parse(value: Column | str, parsed: Column | str) -> list[Column]:

@@ -92,3 +92,12 @@ def test_no_python_in_plan(spark):
     df = spark.createDataFrame([("['a']",)], "h string").select(parse_tag_list(F.col("h")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+_junk = st.text(alphabet=list("[](),'\" \\abRCBxu0\t\n"), max_size=14)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(_junk, min_size=20, max_size=20))
+def test_random_text_matches_python(spark, texts):
+    _check(spark, texts)
