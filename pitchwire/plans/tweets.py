@@ -19,8 +19,8 @@ from pitchwire.operators.running import dense_ids
 from pitchwire.operators.windows import assign_windows
 from pitchwire.plans import sqlparts as S
 from pitchwire.schema import RAW_TOPIC, TWEET_FIELDS
-from pitchwire.session import use_utc
-from pitchwire.sinks.topic import as_messages
+from pitchwire.session import fresh_dir, materialize, use_utc
+from pitchwire.sinks.topic import append_segment, as_messages, write_kafka
 from pitchwire.sources.tables import read_tweet_records
 
 
@@ -165,14 +165,19 @@ def encode_tweet_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.select("row_no", encode_json(*TWEET_FIELDS).alias("json"))
 
 
-def publish_raw_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every export row as one keyless JSON message for the raw topic.
+def publish_raw_tweets(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+    """Every export row as one keyless JSON message on the raw topic.
 
-    The frame is what :func:`pitchwire.sinks.topic.write_kafka` or
-    :func:`pitchwire.sinks.topic.append_segment` sends.
+    The messages are sent to Kafka when ``servers`` is given, else appended
+    to a topic folder; returns each row's message.
     """
     t = _tweets(spark, tables_dir)
-    return as_messages(t, RAW_TOPIC, TWEET_FIELDS, keep=("row_no",)).drop("key")
+    msgs = materialize(as_messages(t, RAW_TOPIC, TWEET_FIELDS, keep=("row_no",)), "raw_messages")
+    if servers:
+        write_kafka(msgs.drop("row_no"), servers)
+    else:
+        append_segment(msgs.drop("row_no"), fresh_dir(spark, RAW_TOPIC), batch_id=0)
+    return msgs.drop("key")
 
 
 def numbered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
