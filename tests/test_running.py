@@ -50,3 +50,13 @@ def test_running_sum_per_group(spark):
     for g in ("a", "b"):
         got = sorted((r.k, r.n) for r in out if r.g == g)
         assert [n for _, n in got] == list(range(1, len(got) + 1))
+
+
+def test_first_n_with_ties_and_nulls(spark):
+    from pitchwire.operators.filters import first_n
+
+    rows = [(None, 5), (3, 1), (1, 2), (1, 1), (2, 9), (None, 4), (7, 0)]
+    df = spark.createDataFrame(rows, "k long, t long")
+    got = [(r.k, r.t) for r in first_n(df, ["k", "t"], 4).collect()]
+    assert got == [(None, 4), (None, 5), (1, 1), (1, 2)]
+    assert first_n(df, ["k", "t"], 100).count() == len(rows)
