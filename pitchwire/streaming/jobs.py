@@ -17,7 +17,7 @@ from pitchwire.plans.topic import ROUTES, decode_routed_messages
 from pitchwire.plans.windows import verified_activity
 from pitchwire.schema import TWEET_FIELDS, WINDOW_TOPIC
 from pitchwire.session import path_exists
-from pitchwire.sinks.tables import write_batch
+from pitchwire.sinks.tables import write_batch, write_snapshot
 from pitchwire.sinks.topic import append_segment, as_messages
 from pitchwire.sources.csv_export import split_records, tweet_rows
 from pitchwire.sources.topic import archive_rows, decode_messages
@@ -50,17 +50,19 @@ def window_count_stream(records: DataFrame, mode: str = "complete", watermark: s
 def start_window_counts(
     records: DataFrame, out: str, checkpoint: str, mode: str = "complete", topic_dir: str | None = None, trigger=None
 ) -> StreamingQuery:
-    """Run the windowed count; every micro-batch's output is stored under
-    its batch id in ``out`` and, with ``topic_dir``, sent as JSON messages
-    to the windowed-count topic folder."""
+    """Run the windowed count. In complete mode ``out`` holds the current
+    snapshot; in append and update modes every micro-batch's rows are kept
+    under its batch id. With ``topic_dir`` each micro-batch's rows are also
+    sent as JSON messages to the windowed-count topic folder."""
+    store = write_snapshot if mode == "complete" else write_batch
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if not topic_dir:
-            write_batch(df, out, batch_id)
+            store(df, out, batch_id)
             return
         df = df.persist()
         try:
-            write_batch(df, out, batch_id)
+            store(df, out, batch_id)
             # Messages go out in window order, as the topic's readers expect.
             append_segment(as_messages(df.orderBy("start_time"), WINDOW_TOPIC), topic_dir, batch_id)
         finally:
@@ -76,8 +78,10 @@ def file_window_count_stream(files: DataFrame, watermark: str = WATERMARK) -> Da
 
 
 def start_file_window_counts(files: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Run the file-arrival windowed count; ``out`` holds the current snapshot."""
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, out, batch_id)
+        write_snapshot(df, out, batch_id)
 
     return _start(file_window_count_stream(files), checkpoint, trigger, "complete", batch)
 
@@ -97,7 +101,7 @@ def start_city_totals(records: DataFrame, out: str, checkpoint: str, trigger=Non
     counts = labelled.groupBy("city").agg(F.count(F.lit(1)).alias("count"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, out, batch_id)
+        write_snapshot(df, out, batch_id)
 
     return _start(counts, checkpoint, trigger, "complete", batch)
 

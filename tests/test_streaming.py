@@ -215,7 +215,8 @@ def test_file_stream_equals_batch(spark, odd):
         return (r.start_time, r["count"], tuple(r.usernames))
 
     assert sorted(map(key, got.collect())) == sorted(map(key, exp.collect()))
-    assert spark.read.parquet(f"{work}/out").select("batch_id").distinct().count() == len(files)
+    # One file per micro-batch: the snapshot comes from the last of them.
+    assert {r.batch_id for r in spark.read.parquet(f"{work}/out").select("batch_id").distinct().collect()} == {len(files) - 1}
 
 
 def test_window_counts_on_static_frame_match_windowing(spark):
