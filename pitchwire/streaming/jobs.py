@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchwire.functions import labels as L
+from pitchwire.operators.fanout import spread
 from pitchwire.operators.windows import WATERMARK
 from pitchwire.plans import results as R
 from pitchwire.plans.cities import running_counts
@@ -114,18 +115,21 @@ def start_running_city_counts(records: DataFrame, out: str, totals: str, checkpo
     written with the batch, so a replayed batch neither counts twice nor
     loses its predecessors.
     """
-    labelled = decode_messages(records).select(
-        "partition", "offset", "broker_time", L.city_of("user_location").alias("city")
-    ).where(F.col("city").isNotNull())
     spark = records.sparkSession
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def batch(raw: DataFrame, batch_id: int) -> None:
+        labelled = decode_messages(spread(raw, "partition", "offset")).select(
+            "partition", "offset", "broker_time", L.city_of("user_location").alias("city")
+        )
+        df = labelled.where(F.col("city").isNotNull())
         prior_d, prior_m = 0, 0
         if path_exists(spark, totals):
             earlier = spark.read.parquet(totals).where(F.col("batch_id") < batch_id)
             row = earlier.agg(F.sum("delhi").alias("d"), F.sum("mumbai").alias("m")).first()
             prior_d, prior_m = int(row.d or 0), int(row.m or 0)
-        counted = running_counts(df, ["broker_time", "partition", "offset"])
+        # One micro-batch: cached rather than written out for the three reads.
+        df = df.persist()
+        counted = running_counts(df, ["broker_time", "partition", "offset"], materialize=False)
         counted = counted.select(
             "partition",
             "offset",
@@ -139,8 +143,9 @@ def start_running_city_counts(records: DataFrame, out: str, totals: str, checkpo
             F.sum(F.when(F.col("city") == "Mumbai", 1).otherwise(0)).cast("long").alias("mumbai"),
         )
         write_batch(mine, totals, batch_id)
+        df.unpersist()
 
-    return _start(labelled, checkpoint, trigger, "append", batch)
+    return _start(records, checkpoint, trigger, "append", batch)
 
 
 def start_result_tables(
@@ -149,10 +154,10 @@ def start_result_tables(
     """The table consumers: store each table's rows and quarantine refused
     ones with a reason, per micro-batch. ``id`` comes from the record's
     partition and offset, ``timestamp`` is the insert time."""
-    decoded = decode_messages(records)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        outcomes = R.table_outcomes(df, keep=("partition", "offset")).persist()
+        decoded = decode_messages(spread(df, "partition", "offset"))
+        outcomes = R.table_outcomes(decoded, keep=("partition", "offset"), tables=tables).persist()
         try:
             for table in tables:
                 mine = outcomes.where(F.col("table_name") == table)
@@ -165,7 +170,7 @@ def start_result_tables(
         finally:
             outcomes.unpersist()
 
-    return _start(decoded, checkpoint, trigger, "append", batch)
+    return _start(records, checkpoint, trigger, "append", batch)
 
 
 def start_router(records: DataFrame, topics_root: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -174,10 +179,8 @@ def start_router(records: DataFrame, topics_root: str, checkpoint: str, trigger=
     Messages carry the 13 fields and the parsed event time (as
     ``timestamp``), NULL fields omitted.
     """
-    decoded = decode_messages(records).withColumnRenamed("event_time", "timestamp")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+    def batch(raw: DataFrame, batch_id: int) -> None:
+        df = decode_messages(spread(raw, "partition", "offset")).withColumnRenamed("event_time", "timestamp").persist()
         try:
             for topic, cond in ROUTES:
                 msgs = as_messages(df.where(cond()), topic, (*TWEET_FIELDS, "timestamp"))
@@ -185,7 +188,7 @@ def start_router(records: DataFrame, topics_root: str, checkpoint: str, trigger=
         finally:
             df.unpersist()
 
-    return _start(decoded, checkpoint, trigger, "append", batch)
+    return _start(records, checkpoint, trigger, "append", batch)
 
 
 def start_all(records: DataFrame, topics_root: str, checkpoint_root: str, trigger=None) -> list[StreamingQuery]:
