@@ -129,21 +129,23 @@ def start_running_city_counts(records: DataFrame, out: str, totals: str, checkpo
             prior_d, prior_m = int(row.d or 0), int(row.m or 0)
         # One micro-batch: cached rather than written out for the three reads.
         df = df.persist()
-        counted = running_counts(df, ["broker_time", "partition", "offset"], materialize=False)
-        counted = counted.select(
-            "partition",
-            "offset",
-            "city",
-            (F.col("delhi_count") + F.lit(prior_d)).alias("delhi_count"),
-            (F.col("mumbai_count") + F.lit(prior_m)).alias("mumbai_count"),
-        )
-        write_batch(counted, out, batch_id)
-        mine = df.agg(
-            F.sum(F.when(F.col("city") == "Delhi", 1).otherwise(0)).cast("long").alias("delhi"),
-            F.sum(F.when(F.col("city") == "Mumbai", 1).otherwise(0)).cast("long").alias("mumbai"),
-        )
-        write_batch(mine, totals, batch_id)
-        df.unpersist()
+        try:
+            counted = running_counts(df, ["broker_time", "partition", "offset"], materialize=False)
+            counted = counted.select(
+                "partition",
+                "offset",
+                "city",
+                (F.col("delhi_count") + F.lit(prior_d)).alias("delhi_count"),
+                (F.col("mumbai_count") + F.lit(prior_m)).alias("mumbai_count"),
+            )
+            write_batch(counted, out, batch_id)
+            mine = df.agg(
+                F.sum(F.when(F.col("city") == "Delhi", 1).otherwise(0)).cast("long").alias("delhi"),
+                F.sum(F.when(F.col("city") == "Mumbai", 1).otherwise(0)).cast("long").alias("mumbai"),
+            )
+            write_batch(mine, totals, batch_id)
+        finally:
+            df.unpersist()
 
     return _start(records, checkpoint, trigger, "append", batch)
 
