@@ -14,7 +14,7 @@ from pitchwire.operators.fanout import spread
 from pitchwire.operators.windows import WATERMARK
 from pitchwire.plans import results as R
 from pitchwire.plans.cities import running_counts
-from pitchwire.plans.topic import ROUTES, decode_routed_messages
+from pitchwire.plans.topic import ROUTES, decode_routed_messages, route_tweets
 from pitchwire.plans.windows import verified_activity
 from pitchwire.schema import TWEET_FIELDS, WINDOW_TOPIC
 from pitchwire.session import path_exists
@@ -175,29 +175,36 @@ def start_result_tables(
     return _start(records, checkpoint, trigger, "append", batch)
 
 
-def start_router(records: DataFrame, topics_root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_router(records: DataFrame, topics_root: str, checkpoint: str, trigger=None, log: str | None = None) -> StreamingQuery:
     """Route whole tweets to the three topic folders as JSON messages.
 
     Messages carry the 13 fields and the parsed event time (as
-    ``timestamp``), NULL fields omitted.
+    ``timestamp``), NULL fields omitted. With ``log``, every routed record
+    is also kept in a table with its topic and source partition and offset.
     """
+
     def batch(raw: DataFrame, batch_id: int) -> None:
-        df = decode_messages(spread(raw, "partition", "offset")).withColumnRenamed("event_time", "timestamp").persist()
+        df = decode_messages(spread(raw, "partition", "offset")).persist()
         try:
             for topic, cond in ROUTES:
-                msgs = as_messages(df.where(cond()), topic, (*TWEET_FIELDS, "timestamp"))
-                append_segment(msgs, f"{topics_root}/{topic}", batch_id)
+                sent = df.where(cond()).withColumnRenamed("event_time", "timestamp")
+                append_segment(as_messages(sent, topic, (*TWEET_FIELDS, "timestamp")), f"{topics_root}/{topic}", batch_id)
+            if log:
+                write_batch(route_tweets(df), log, batch_id)
         finally:
             df.unpersist()
 
     return _start(records, checkpoint, trigger, "append", batch)
 
 
-def start_all(records: DataFrame, topics_root: str, checkpoint_root: str, trigger=None) -> list[StreamingQuery]:
+def start_all(
+    records: DataFrame, topics_root: str, checkpoint_root: str, trigger=None, log: str | None = None
+) -> list[StreamingQuery]:
     """The streaming job: routing plus the windowed-count topic, two queries
-    off one record stream."""
+    off one record stream; ``log`` keeps the routing log (see
+    :func:`start_router`)."""
     return [
-        start_router(records, topics_root, f"{checkpoint_root}/router", trigger),
+        start_router(records, topics_root, f"{checkpoint_root}/router", trigger, log),
         start_window_counts(
             records,
             f"{topics_root}/_window_snapshots",

@@ -132,7 +132,7 @@ def test_router_matches_python(spark, odd):
                          ("TeamSpecific", B.bracketed(d["hashtags"]))):
             if ok:
                 exp[(name, r.partition, r.offset)] += 1
-    got = Counter((r.out_topic, r.partition, r.offset) for r in topic.stream_tweet_router(spark, odd).collect())
+    got = Counter((r.out_topic, r.partition, r.offset) for r in topic.routed_tweets(spark, odd).collect())
     assert got == exp
 
 
@@ -248,3 +248,11 @@ def test_daily_team_mentions_match_python(spark, odd):
         got[(r.day, r.team, "tweets")] += r.tweets
         got[(r.day, r.team, "tags")] += r.tags
     assert got == exp and got
+
+
+def test_streaming_router_log_equals_batch_routing(spark, odd):
+    from pitchwire.plans import streams
+
+    got = Counter(tuple(r) for r in streams.stream_tweet_router(spark, odd).collect())
+    exp = Counter(tuple(r) for r in topic.routed_tweets(spark, odd).collect())
+    assert got == exp and sum(got.values()) > 0
