@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from pitchwire.operators.running import with_audit_columns
 from pitchwire.schema import TWEET_FIELDS
