@@ -5,7 +5,8 @@ string literals, and decodes the items, with built-in expressions only:
 
 1. one regular expression checks the whole shape (brackets, commas, quotes,
    a trailing comma, implicit concatenation of adjacent literals);
-2. a second extracts the items in order;
+2. a second extracts the items in order (comments and continuation lines
+   count as white space, as in Python);
 3. each literal's escapes are split into tokens and decoded with a
    ``CASE`` per token (``\\xhh``, ``\\uhhhh``, ``\\Uhhhhhhhh`` and octal
    escapes become code points through a UTF-32 decode).
@@ -28,14 +29,20 @@ _RSQ = r"[rR]'(?:[^'\\\r\n]++|\\[\s\S])*+'"
 _RDQ = r'[rR]"(?:[^"\\\r\n]++|\\[\s\S])*+"'
 # One string literal, with an optional u or r prefix.
 STRING_LITERAL = rf"(?:[uU]?(?:{_SQ}|{_DQ})|{_RSQ}|{_RDQ})"
-_WS = r"[ \t\f\r\n]*+"
+# White space between tokens, as Python allows it inside brackets: blanks,
+# line breaks, form feeds, comments and backslash-newline continuations.
+_COMMENT = r"#[^\r\n]*+"
+_WS = rf"(?:[ \t\f\r\n]++|{_COMMENT}|\\\r?\n)*+"
 # One item: adjacent literals are concatenated.
 _ITEM = rf"{STRING_LITERAL}(?:{_WS}{STRING_LITERAL})*+"
 _MORE = rf"(?:,{_WS}{_ITEM}{_WS})*+(?:,{_WS})?"
 _LIST = rf"\[{_WS}(?:{_ITEM}{_WS}{_MORE})?\]"
 _TUPLE = rf"\({_WS}(?:{_ITEM}{_WS},{_WS}(?:{_ITEM}{_WS}{_MORE})?)?\)"
 # The whole value: one list or tuple of string literals.
-STRING_LIST_PATTERN = rf"^\s*(?:{_LIST}|{_TUPLE})\s*$"
+STRING_LIST_PATTERN = rf"^{_WS}(?:{_LIST}|{_TUPLE}){_WS}$"
+# Items in order; comments are matched too (as empty items) so that quotes
+# inside them are never taken for literals.
+_ITEMS_IN_ORDER = rf"{_COMMENT}|({_ITEM})"
 
 # Escape tokens of a literal body: one escape, or a run without backslashes.
 _TOKEN = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|\r\n|[\s\S])|[^\\]++"
@@ -81,7 +88,7 @@ def _decode_literal(lit: Column) -> Column:
 
 
 def _decode_item(item: Column) -> Column:
-    parts = F.regexp_extract_all(item, F.lit(STRING_LITERAL), 0)
+    parts = F.filter(F.regexp_extract_all(item, F.lit(rf"{_COMMENT}|({STRING_LITERAL})"), 1), lambda x: x != F.lit(""))
     return F.array_join(F.transform(parts, _decode_literal), "")
 
 
@@ -90,7 +97,7 @@ def parse_tag_list(c: Column | str = "hashtags") -> Column:
     is anything else (NULL, empty, ``nan``, bare words, unquoted, ``None`` or
     numeric items, unclosed, trailing text, two lists)."""
     c = F.col(c) if isinstance(c, str) else c
-    items = F.regexp_extract_all(c, F.lit(_ITEM), 0)
+    items = F.filter(F.regexp_extract_all(c, F.lit(_ITEMS_IN_ORDER), 1), lambda x: x != F.lit(""))
     return F.when(c.rlike(STRING_LIST_PATTERN), F.transform(items, _decode_item))
 
 

@@ -49,6 +49,14 @@ ODD = [
     "[,]",
     "['\\q']",
     "",
+    "\n['a']",
+    "\x0b['a']",
+    "\x0c['a'] \r\n",
+    "['a'] # c",
+    "['a', # it's a comment\n 'b']",
+    "['a' \\\n]",
+    "# c\n['a']",
+    "['a' # x'y'\n 'b']",
 ]
 
 
@@ -94,7 +102,7 @@ def test_no_python_in_plan(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-_junk = st.text(alphabet=list("[](),'\" \\abRCBxu0\t\n"), max_size=14)
+_junk = st.text(alphabet=list("[](),'\" \\abRCBxu0\t\n#\x0b\x0c"), max_size=14)
 
 
 @settings(max_examples=150, deadline=None)
