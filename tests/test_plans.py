@@ -32,6 +32,7 @@ SQL_JOBS = [
     (batch.team_tweets_batch, batch.TEAM_TWEETS_BATCH_SQL),
     (batch.batch_row_rejects, batch.BATCH_ROW_REJECTS_SQL),
     (tweets.duplicate_tweets, tweets.DUPLICATE_TWEETS_SQL),
+    (windows.hot_account_windows, windows.HOT_ACCOUNT_WINDOWS_SQL),
 ]
 
 
