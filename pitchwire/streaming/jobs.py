@@ -26,7 +26,9 @@ from pitchwire.sources.topic import archive_rows, decode_messages
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str, batch_fn=None, name: str | None = None) -> StreamingQuery:
+def _start(
+    df: DataFrame, checkpoint: str, trigger: dict | None, mode: str, batch_fn=None, name: str | None = None
+) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
