@@ -51,3 +51,8 @@ def test_running_totals_broadcast_only_bucket_totals(spark, sf0001):
     plan = _plan(cities.running_city_counts(spark, sf0001))
     assert plan.count("BroadcastExchange") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_ordered_window_counts_use_one_exchange(spark, sf0001):
+    plan = _plan(windows.verified_window_counts(spark, sf0001))
+    assert plan.count("Exchange ") == 1 and "rangepartitioning" in plan
