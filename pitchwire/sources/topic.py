@@ -19,7 +19,12 @@ from pitchwire.schema import TOPIC_RECORD_SCHEMA
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = True, **options) -> DataFrame:
     """Subscribe to a Kafka topic from the earliest offset, tolerating lost
-    offsets. Needs the Spark Kafka connector on the classpath."""
+    offsets. Needs the Spark Kafka connector on the classpath.
+
+    Extra ``options`` pass through: ``maxOffsetsPerTrigger`` bounds a
+    micro-batch, and ``minPartitions`` splits large topic partitions over
+    more tasks so decoding keeps pace with a busy topic.
+    """
     reader = spark.readStream if stream else spark.read
     reader = (
         reader.format("kafka")
