@@ -17,13 +17,14 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 # Bytes hashed at a time, which bounds the memory of a task.
 SLICE_BYTES = 1 << 21
+SLICE_ROWS = 1 << 12
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACE)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-# One random odd-multiplier power per byte place, for words of any length.
+# An odd number whose powers stand for the places of a word's bytes.
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,14 +64,11 @@ def hash_words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start, end = edge[::2], edge[1::2]
     if not len(start):
         return np.zeros(0, np.uint64), start
-    # Sum of byte codes times powers of an odd number, taken as reduceat over
-    # words; the power counts from the word's start.
-    letters = np.ones(len(raw), np.int64)
-    place = np.arange(len(raw), dtype=np.int64)
+    # Each word is the sum of its bytes' codes times powers of an odd number,
+    # counted from the word's start.
     first = np.zeros(len(raw), np.int64)
     first[start] = start
-    np.maximum.accumulate(first, out=first)
-    np.subtract(place, first, out=letters)
+    letters = np.arange(len(raw)) - np.maximum.accumulate(first)
     longest = int((end - start).max())
     powers = np.empty(max(longest, 1) + 1, np.uint64)
     powers[0] = 1
@@ -88,7 +86,7 @@ def word_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     raw, ends = string_bytes(column)
     lo, n = 0, len(ends) - 1
     while lo < n:
-        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + SLICE_BYTES, "right")) - 1)
+        hi = max(lo + 1, min(lo + SLICE_ROWS, int(np.searchsorted(ends, ends[lo] + SLICE_BYTES, "right")) - 1))
         part = raw[ends[lo] : ends[hi]]
         if hi == lo + 1 and len(part) > 2 * SLICE_BYTES:
             spaces = np.flatnonzero(_IS_SPACE[part])
@@ -130,3 +128,15 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
         word = words[np.minimum(at, len(words) - 1)] if len(words) else out
         out = np.where(inside, mix64(out + word + np.uint64(k + 1)), out)
     return out, first
+
+
+def distinct_shingles(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The set of shingles of every text, a slice of rows at a time: first
+    and last row (exclusive), sorted 52-bit hashes, each row's first one."""
+    for lo, hi, words, bounds in word_slices(column):
+        shingles, first = shingle_hashes(words, bounds, size)
+        row = np.repeat(np.arange(hi - lo, dtype=np.uint64), np.diff(first))
+        keyed = np.sort((row << np.uint64(52)) | (shingles >> np.uint64(12)))
+        keyed = keyed[np.concatenate(([True], keyed[1:] != keyed[:-1]))] if len(keyed) else keyed
+        first = np.searchsorted(keyed, np.arange(hi - lo, dtype=np.uint64) << np.uint64(52))
+        yield lo, hi, keyed & np.uint64((1 << 52) - 1), np.append(first, len(keyed))
