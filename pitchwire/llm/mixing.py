@@ -93,8 +93,8 @@ def mix_sources(
     n_shards: int = 8,
     seed: int = 17,
 ) -> DataFrame:
-    """What a mix takes of each document: ``doc_id, source, size,
-    source_size, target, pieces, taken``.
+    """What a mix takes of each document: ``doc_id, text_hash,
+    source, size, source_size, target, pieces, taken``.
 
     ``pieces`` lists ``shard, pass, from_word, n_words``: the words that a
     shard of the mix takes from the document on one pass over its source;
@@ -107,6 +107,7 @@ def mix_sources(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("text").alias("text_hash"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
     ).withColumn("bucket", F.pmod("lot", F.lit(BUCKETS)))
     rows = materialize(rows, "mix-sizes")
@@ -143,10 +144,25 @@ def mix_sources(
     pieces = F.filter(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), passes)), lambda x: x["n_words"] > 0)
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, x: total + x["n_words"])
     return placed.withColumn("pieces", pieces).select(
-        "doc_id", "source", "size", "source_size", "target", "pieces", taken.alias("taken")
+        "doc_id", "text_hash", "source", "size", "source_size", "target", "pieces", taken.alias("taken")
     )
 
 
+def mixed_rows(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as :func:`mix_sources` mixes them, in whole documents: each
+    row as often as the mix takes its words, to the nearest whole number.
+
+    Rows are matched by id and text, so repeated rows share their numbers.
+    """
+    mixed = mix_sources(docs, **options).where("taken > 0")
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    times = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    keyed = mixed.groupBy(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("source").alias("_from")).agg(times.alias("_times"))
+    same = F.col("doc_id").eqNullSafe(F.col("_of")) & (F.col("_text_hash") == F.col("_hash")) & F.col("source").eqNullSafe(F.col("_from"))
+    taken = rows.join(keyed.where("_times > 0"), same)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: size in words, its source's size and target, and the
     words that the mix takes from it, repeats counted."""

@@ -192,6 +192,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return out.select("doc_id", F.col("n").alias("n_shingles"), "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component of :func:`near_duplicates`.
+
+    Of rows that repeat an id, one stays. Rows without an id all stay.
+    """
+    found = near_duplicates(docs, shingle_words, percent)
+    gone = found.where(~F.col("kept")).select("doc_id").distinct()
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = docs.join(gone, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return left.select(*docs.columns)
+    once = left.join(repeated, "doc_id", "left_anti").unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return once.select(*docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near duplicates among the documents, by shingles of four words."""
     return near_duplicates(read_documents(spark, tables_dir), shingle_words=4)
