@@ -9,19 +9,22 @@ Equal strings have equal anchors, so segments are dealt to shards by anchor,
 and each shard is sorted on its own by external induced sorting.
 
 Most anchors occur once. A first pass compares short marks of all anchors, so
-that only segments whose anchor occurs again are sent. Texts are dealt out
-once, in packs of documents, and read from there by both passes.
+that only segments whose anchor occurs again are sent. Exact copies of an
+earlier text go as a whole and take no part. Texts are stored once, in packs
+of documents, and every pass reads them there.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +36,11 @@ LENGTH, ANCHOR = 50, 16
 WINDOWS = LENGTH - ANCHOR + 1
 # Bytes of text per group of marks, and per shard to sort if all of it repeats.
 MARKED_BYTES, SHARD_BYTES = 64 << 20, 4 << 20
+PACK_BYTES = 8 << 20
 # Ends a segment; never part of UTF-8.
 _STOP = 255
 _NO_ID = 2**63 - 1
-_PACK = "pack long, ids array<long>, has_id array<boolean>, ends array<long>, data binary"
+_PACK = "pack long, ids array<long>, has_id array<boolean>, ends array<long>, digests array<binary>, data binary"
 _HALF = np.uint64(32)
 
 
@@ -71,24 +75,38 @@ def anchors(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    name = TaskContext.get().partitionId() << 32
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.binary()]
     for batch in batches:
         raw, ends = string_bytes(batch["text"])
-        ids, lo = batch["doc_id"], 0
+        lo = 0
         while lo < len(batch):
-            hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + SLICE_BYTES, "right")) - 1)
-            own = ids.slice(lo, hi - lo)
-            name = int.from_bytes(os.urandom(8), "big") >> 1
-            row = [[name], [own.fill_null(_NO_ID)], [own.is_valid()], [ends[lo + 1 : hi + 1] - ends[lo]], [raw[ends[lo] : ends[hi]].tobytes()]]
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([v[0].to_pylist() if isinstance(v[0], pa.Array) else v[0]], t) for v, t in zip(row, types, strict=True)], ["pack", "ids", "has_id", "ends", "data"])
-            lo = hi
+            hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + PACK_BYTES, "right")) - 1)
+            data, own, stops = raw[ends[lo] : ends[hi]].tobytes(), batch["doc_id"].slice(lo, hi - lo), ends[lo : hi + 1] - ends[lo]
+            digests = [xxhash.xxh3_128_digest(data[a:b]) for a, b in pairwise(stops.tolist())]
+            row = [name, own.fill_null(_NO_ID).to_pylist(), own.is_valid().to_pylist(), stops[1:], digests, data]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds, strict=True)], ["pack", "ids", "has_id", "ends", "digests", "data"])
+            lo, name = hi, name + 1
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each pack's row, its bytes, where its texts end, and which of them
+    are copies."""
     for k in range(len(batch)):
         data = batch["data"][k].as_buffer()
         raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-        yield k, raw, np.asarray(batch["ends"][k].values)
+        ends = np.asarray(batch["ends"][k].values)
+        copy = np.zeros(len(ends), bool)
+        copy[batch["copies"][k].as_py() or []] = True
+        yield k, raw, ends, copy
+
+
+def _own_anchors(raw: np.ndarray, ends: np.ndarray, copy: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchors of the texts that are not copies, and which text has each."""
+    first, size, code = anchors(raw, ends)
+    owner = np.searchsorted(ends, first, "right")
+    own = ~copy[owner]
+    return first[own], size[own], code[own], owner[own]
 
 
 def _by_group(code: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,8 +122,8 @@ def _by_group(code: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _marks(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for k, raw, ends in _texts(batch):
-            distinct, start, _, count = _by_group(anchors(raw, ends)[2], groups)
+        for k, raw, ends, copy in _texts(batch):
+            distinct, start, _, count = _by_group(_own_anchors(raw, ends, copy)[2], groups)
             short = (distinct >> _HALF).astype(np.uint32)
             full = np.flatnonzero(np.diff(start))
             cut = [(start[g], start[g + 1]) for g in full]
@@ -128,22 +146,31 @@ def _repeated(group: pa.Table) -> pa.Table:
     return pa.table({"part": group["part"], "pack": group["pack"], "flags": flags})
 
 
-def _segments(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Iterator[pa.RecordBatch], groups: int, with_text: bool) -> Iterator[pa.RecordBatch]:
+    """The segments whose anchor occurs again: each one's place, or its text
+    with the smallest document of the pack that holds it."""
     for batch in batches:
-        for k, raw, ends in _texts(batch):
-            first, size, code = anchors(raw, ends)
+        for k, raw, ends, copy in _texts(batch):
+            first, size, code, owner = _own_anchors(raw, ends, copy)
             distinct, start, place, _ = _by_group(code, groups)
             again = np.zeros(len(distinct), bool)
             for x in batch["flags"][k].as_py() or ():
                 a, b = start[x["part"]], start[x["part"] + 1]
                 again[a:b] = np.unpackbits(np.frombuffer(x["flags"], np.uint8), count=b - a)
             kept = np.flatnonzero(again[place])
-            first, size, code = first[kept], size[kept], code[kept]
-            owner = np.asarray(batch["ids"][k].values)[np.searchsorted(ends, first, "right")]
-            data = raw.tobytes()
-            texts = [data[a:b] for a, b in zip(first.tolist(), (first + size + LENGTH - 1).tolist(), strict=True)]
-            columns = [pa.array(np.full(len(kept), batch["pack"][k].as_py(), np.int64)), pa.array(first), pa.array(size), pa.array(owner), pa.array(code.view(np.int64)), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["pack", "first", "size", "doc", "anchor", "text"])
+            first, size, code = first[kept], size[kept], code[kept].view(np.int64)
+            doc, data = np.asarray(batch["ids"][k].values)[owner[kept]], raw.tobytes()
+            cuts = zip(first.tolist(), (first + size + LENGTH - 1).tolist(), strict=True)
+            if with_text:
+                order = np.argsort(-doc, kind="stable")
+                cuts = list(cuts)
+                least = {data[slice(*cuts[i])]: i for i in order.tolist()}
+                rows = np.fromiter(least.values(), np.int64, len(least))
+                yield pa.RecordBatch.from_arrays([pa.array(code[rows]), pa.array(list(least), pa.binary()), pa.array(doc[rows])], ["anchor", "text", "doc"])
+            else:
+                digest = np.array([xxhash.xxh64_intdigest(data[a:b]) for a, b in cuts], np.uint64).view(np.int64)
+                columns = [np.full(len(kept), batch["pack"][k].as_py(), np.int64), first, size, doc, code, digest]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["pack", "first", "size", "doc", "anchor", "digest"])
 
 
 def _earlier(group: pa.Table) -> pa.Table:
@@ -172,21 +199,27 @@ def _earlier(group: pa.Table) -> pa.Table:
         place = at - start[owner[at]]
         hit = (least < docs) & (place + LENGTH <= size[owner[at]])
         np.bitwise_or.at(covered, rows[owner[at[hit]]], np.int64(1) << place[hit])
-    return pa.table({"id_a": group["id_a"], "id_b": group["id_b"], "first_doc": group["doc"], "covered": pa.array(covered)})
+    digest = [xxhash.xxh64_intdigest(x.as_buffer()) for x in group["text"]]
+    digest = pa.array(np.array(digest, np.uint64).view(np.int64))
+    return pa.table({"anchor": group["anchor"], "digest": digest, "first_doc": group["doc"], "covered": pa.array(covered)})
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for k, raw, ends in _texts(batch):
-            change = np.zeros(len(raw) + 1, np.int64)
+        for k, raw, ends, copy in _texts(batch):
+            change = np.zeros(len(raw) + 1, np.int32)
             if batch["gone"][k].is_valid:
                 first, covered = (np.asarray(x) for x in batch["gone"][k].values.flatten())
                 row, bit = np.nonzero((covered[:, None] >> np.arange(WINDOWS)) & 1)
                 np.add.at(change, first[row] + bit, 1)
                 np.add.at(change, first[row] + bit + LENGTH, -1)
+            start = np.append(0, ends[:-1])
+            whole = copy & (ends - start >= LENGTH)
+            np.add.at(change, start[whole], 1)
+            np.add.at(change, ends[whole], -1)
             gone = np.cumsum(change[:-1]) > 0
             out = []
-            for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
+            for a, b in zip(start, ends, strict=True):
                 own = gone[a:b]
                 spans = np.count_nonzero(own[1:] & ~own[:-1]) + bool(len(own) and own[0])
                 out.append((b - a, np.count_nonzero(own), spans, raw[a:b][~own].tobytes()))
@@ -202,11 +235,19 @@ def _deal_packs(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name, path = f"packs_{uuid.uuid4().hex}", fresh_dir(spark, "packs")
-    packs = docs.mapInArrow(_packs, _PACK).repartition(buckets, "pack")
-    packs.write.bucketBy(buckets, "pack").option("path", path).mode("overwrite").saveAsTable(name)
+    write = docs.mapInArrow(_packs, _PACK).write.bucketBy(buckets, "pack").option("compression", "zstd")
+    write.option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
+def _with_copies(packs: DataFrame) -> DataFrame:
+    """Add ``copies``, which texts of a pack an earlier document equals."""
+    texts = packs.select("pack", "ids", F.posexplode("digests").alias("row", "digest")).select("pack", "row", "digest", F.get("ids", "row").alias("id"))
+    firsts = texts.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = texts.join(firsts, "digest").where("id > first_id").groupBy("pack").agg(F.collect_list("row").alias("copies"))
+    return packs.join(materialize(copies, "copies"), "pack", "left")
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """What is left of each row of ``docs`` (``doc_id, text``): ``doc_id,
     n_bytes, n_removed, n_spans, kept`` (UTF-8 bytes, which may begin or end
@@ -217,27 +258,27 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     id take nothing from each other. Rows without an id come after all
     others. Other columns are not read.
     """
-    packs = _deal_packs(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    packs = _with_copies(_deal_packs(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")))
     size = packs.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     groups, shards = size // MARKED_BYTES + 1, size // SHARD_BYTES + 1
-    marks = packs.select("pack", "ends", "data").mapInArrow(partial(_marks, groups=groups), "part long, pack long, marks binary, again binary")
+    marks = packs.select("pack", "ends", "data", "copies").mapInArrow(partial(_marks, groups=groups), "part long, pack long, marks binary, again binary")
     flags = marks.groupBy("part").applyInArrow(_repeated, "part long, pack long, flags binary")
     flags = materialize(flags.groupBy("pack").agg(F.collect_list(F.struct("part", "flags")).alias("flags")), "flags")
-    schema = "pack long, first long, size long, doc long, anchor long, text binary"
-    segments = packs.select("pack", "ids", "ends", "data").join(flags, "pack").mapInArrow(partial(_segments, groups=groups), schema)
-    names = {"id_a": F.xxhash64("text"), "id_b": F.xxhash64(F.lit(1), "text")}
-    segments = materialize(segments.withColumns(names), "segments")
-
-    distinct = segments.groupBy("anchor", "text", "id_a", "id_b").agg(F.min("doc").alias("doc"))
-    shard = F.pmod("anchor", F.lit(shards))
-    schema = "id_a long, id_b long, first_doc long, covered long"
-    earlier = distinct.groupBy(shard.alias("shard")).applyInArrow(_earlier, schema)
+    known = packs.select("pack", "ids", "ends", "data", "copies").join(flags, "pack")
+    texts = known.mapInArrow(partial(_segments, groups=groups, with_text=True), "anchor long, text binary, doc long")
+    places = known.mapInArrow(
+        partial(_segments, groups=groups, with_text=False), "pack long, first long, size long, doc long, anchor long, digest long"
+    )
+    # One exchange serves both the distinct segments and the sorting.
+    dealt = texts.withColumn("shard", F.pmod("anchor", F.lit(shards))).repartition("shard")
+    distinct = dealt.groupBy("shard", "anchor", "text").agg(F.min("doc").alias("doc"))
+    earlier = distinct.groupBy("shard").applyInArrow(_earlier, "anchor long, digest long, first_doc long, covered long")
     everything = F.expr("shiftleft(1L, cast(size AS int)) - 1")
     covered = F.when(F.col("doc") > F.col("first_doc"), everything).otherwise(F.col("covered"))
-    gone = segments.drop("text", "anchor").join(earlier, ["id_a", "id_b"]).withColumn("covered", covered).where("covered != 0")
+    gone = places.join(earlier, ["anchor", "digest"]).withColumn("covered", covered).where("covered != 0")
     gone = gone.groupBy("pack").agg(F.collect_list(F.struct("first", "covered")).alias("gone"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return packs.join(gone, "pack", "left").select("ids", "has_id", "ends", "data", "gone").mapInArrow(_strip, schema)
+    return packs.join(gone, "pack", "left").select("ids", "has_id", "ends", "data", "copies", "gone").mapInArrow(_strip, schema)
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
