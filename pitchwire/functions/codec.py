@@ -16,17 +16,18 @@ from pyspark.sql import types as T
 from pitchwire.schema import TWEET_FIELDS
 
 _CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in TWEET_FIELDS] + [T.StructField(_CORRUPT, T.StringType(), True)]
+# The value is parsed inside an object of its own, ``{"v": ..., "end": 0}``: if
+# anything follows the value's first JSON value, ``end`` is not reached.
+_WRAP_SCHEMA = T.StructType(
+    [T.StructField("v", T.StructType([T.StructField(f, T.StringType()) for f in TWEET_FIELDS])), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())]
 )
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
-# How Spark renders a bare NaN token read into a string field.
-_NAN_TEXT = '"NaN"'
-
-# JSON tokens: a string, a number, a run of other characters, or any single
-# character. Strings come first, so digits inside them are never numbers.
-_JSON_TOKEN = r'"(?:[^"\\]++|\\[\s\S])*+"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|[^"0-9-]++|[\s\S]'
+# JSON tokens: a string, a number (with the colon, if it stands before one, as
+# no key may), the word NaN, a run of other characters, or any character.
+# Strings come first, so nothing inside them is taken for another token.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?:\s*+:)?"
+_JSON_TOKEN = rf'"(?:[^"\\]++|\\[\s\S])*+"|{_NUMBER}|NaN|[^"0-9N-]++|[\s\S]'
 
 
 def _col(c: Column | str) -> Column:
@@ -38,41 +39,35 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def is_object_text(text: Column) -> Column:
-    """Cheap shape test done before parsing: the trimmed text is braced."""
-    trimmed = F.trim(text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
-
-
-def quote_numbers(text: Column) -> Column:
-    """JSON text with every bare number turned into a string of its exact
-    text, so a parser into string fields keeps ``10000000.0`` as written
-    instead of re-rendering it as ``1.0E7``."""
+def plain_json(text: Column) -> Column:
+    """JSON text with every bare number as a string of its exact text, so a
+    parser into string fields keeps ``10000000.0`` as written, and with null
+    for the bare word ``NaN``."""
     tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0)
-    quoted = F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t))
-    return F.array_join(quoted, "")
+    is_number = lambda t: t.rlike("^-?[0-9]") & ~t.endswith(":")
+    plain = F.transform(tokens, lambda t: F.when(is_number(t), F.concat(F.lit('"'), t, F.lit('"'))).when(t == "NaN", F.lit("null")).otherwise(t))
+    return F.array_join(plain, "")
 
 
 def parse_value(value: Column | str = "value") -> Column:
-    """The raw JSON parse of a binary value: the 13 fields as text plus the
-    parser's corrupt-record column. Use :func:`fields_from_parse` on it."""
-    return F.from_json(quote_numbers(_col(value).cast("string")), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    """The raw parse of a binary value; read it with
+    :func:`fields_from_parse` and :func:`is_one_object`."""
+    text = F.concat(F.lit('{"v":'), plain_json(_col(value).cast("string")), F.lit(',"end":0}'))
+    return F.from_json(text, _WRAP_SCHEMA, _OPTIONS)
 
 
-def fields_from_parse(value: Column | str, parsed: Column | str) -> list[Column]:
-    """The 13 decoded tweet fields from a value and its :func:`parse_value`.
-
-    A value that is not valid UTF-8 holding one JSON object gives NULLs;
-    bare ``NaN`` gives NULL.
-    """
-    raw = _col(value).cast("string")
+def is_one_object(value: Column | str, parsed: Column | str) -> Column:
+    """Whether a value is valid UTF-8 that holds exactly one JSON object."""
     parsed = _col(parsed)
-    good = F.coalesce(F.is_valid_utf8(raw) & is_object_text(raw) & parsed[_CORRUPT].isNull(), F.lit(False))
-    out = []
-    for f in TWEET_FIELDS:
-        v = parsed[f]
-        out.append(F.when(good & (v != F.lit(_NAN_TEXT)), v).alias(f))
-    return out
+    whole = parsed["v"].isNotNull() & (parsed["end"] == 0) & parsed[_CORRUPT].isNull()
+    return F.coalesce(F.is_valid_utf8(_col(value).cast("string")) & whole, F.lit(False))
+
+
+def fields_from_parse(value: Column | str, parsed: Column | str) -> list[Column]:
+    """The 13 decoded tweet fields from a value and its :func:`parse_value`;
+    all NULL unless the value is one JSON object."""
+    good = is_one_object(value, parsed)
+    return [F.when(good, _col(parsed)["v"][f]).alias(f) for f in TWEET_FIELDS]
 
 
 def decode_fields(value: Column | str = "value") -> Column:
@@ -87,22 +82,17 @@ def decode_fields(value: Column | str = "value") -> Column:
 def reject_reason(value: Column | str = "value") -> Column:
     """Why a value is not one JSON object, or NULL when it is one.
 
-    ``empty`` (NULL or zero bytes), ``not_utf8``, ``not_json`` (cut off or
-    malformed) or ``not_object`` (valid JSON of another kind).
+    ``empty`` (NULL or zero bytes), ``not_utf8``, ``not_object`` (valid JSON
+    of another kind) or ``not_json`` (cut off, malformed or more than one
+    value). Exactly the values that decode have no reason.
     """
     v = _col(value)
     raw = v.cast("string")
-    parsed = F.from_json(raw, _DECODE_SCHEMA, _DECODE_OPTIONS)
-    # Bare NaN tokens are legal field values for this producer; the strict
-    # parser used to tell malformed text from non-objects does not take them.
-    strict = F.try_parse_json(F.replace(raw, F.lit("NaN"), F.lit("null")))
-    kind = F.schema_of_variant(strict)
+    kind = F.schema_of_variant(F.try_parse_json(plain_json(raw)))
     return (
         F.when(v.isNull() | (F.length(v) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(raw), F.lit("not_utf8"))
-        .when(strict.isNull(), F.lit("not_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
-        .when(~is_object_text(raw) | parsed[_CORRUPT].isNotNull(), F.lit("not_json"))
+        .when(~is_one_object(value, parse_value(value)), F.when(~kind.startswith("OBJECT"), F.lit("not_object")).otherwise(F.lit("not_json")))
     )
 
 

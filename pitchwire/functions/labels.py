@@ -101,18 +101,23 @@ def loose_team(c: Column | str = "hashtags", teams=TEAMS) -> Column:
 
 def bracketed_team(c: Column | str = "hashtags", teams=TEAMS) -> Column:
     """The stream team filter: ``[``, later a team name, later ``]``, with no
-    line break in between."""
-    pattern = r"\[.*?(?:" + "|".join(teams) + r").*?\]"
+    line break in between.
+
+    From a line's first ``[`` the pattern goes to the first team name, then to
+    the next ``]``, and never back, so long values take linear time.
+    """
+    names, end = "|".join(teams), r"\n\r\u0085\u2028\u2029"
+    pattern = rf"(?:^|[{end}])[^\[{end}]*+\[(?:(?!{names})[^{end}])*+(?:{names})[^\]{end}]*+\]"
     return F.coalesce(F.lower(_col(c)).rlike(pattern), F.lit(False))
 
 
 def event_time(c: Column | str = "date") -> Column:
     """Event time from text in exactly ``yyyy-MM-dd HH:mm:ss`` (UTC session).
 
-    Anything else - other layouts, fractions, zones, padding, impossible
-    dates - gives NULL rather than an error.
+    Anything else - other layouts, fractions, zones, padding, signed years,
+    impossible dates - gives NULL rather than an error.
     """
-    return F.try_to_timestamp(_col(c), F.lit(TIME_FORMAT))
+    return F.when(_col(c).rlike(r"^[0-9][\s\S]{18}\z"), F.try_to_timestamp(_col(c), F.lit(TIME_FORMAT)))
 
 
 def format_time(c: Column | str) -> Column:

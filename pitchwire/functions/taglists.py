@@ -11,7 +11,7 @@ string literals, and decodes the items, with built-in expressions only:
    ``CASE`` per token (``\\xhh``, ``\\uhhhh``, ``\\Uhhhhhhhh`` and octal
    escapes become code points through a UTF-32 decode).
 
-Named escapes (``\\N{...}``) and triple-quoted literals are not accepted.
+Named escapes (``\\N{...}``) are not accepted.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from pitchwire.functions.labels import TEAMS
 
 # A valid escape in a non-raw literal.
-_ESC = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[^xuUN])"
-_SQ = rf"'(?:[^'\\\r\n]++|{_ESC})*+'"
-_DQ = rf'"(?:[^"\\\r\n]++|{_ESC})*+"'
+_ESC = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}|[^xuUN])"
+_TSQ = rf"'''(?:[^'\\]++|{_ESC}|'(?!''))*+'''"
+_TDQ = rf'"""(?:[^"\\]++|{_ESC}|"(?!""))*+"""'
+_SQ = rf"'(?!'')(?:[^'\\\r\n]++|{_ESC})*+'"
+_DQ = rf'"(?!"")(?:[^"\\\r\n]++|{_ESC})*+"'
 _RSQ = r"[rR]'(?:[^'\\\r\n]++|\\[\s\S])*+'"
 _RDQ = r'[rR]"(?:[^"\\\r\n]++|\\[\s\S])*+"'
 # One string literal, with an optional u or r prefix.
-STRING_LITERAL = rf"(?:[uU]?(?:{_SQ}|{_DQ})|{_RSQ}|{_RDQ})"
+STRING_LITERAL = rf"(?:[uU]?(?:{_TSQ}|{_TDQ}|{_SQ}|{_DQ})|{_RSQ}|{_RDQ})"
 # White space between tokens, as Python allows it inside brackets: blanks,
 # line breaks, form feeds, comments and backslash-newline continuations.
 _COMMENT = r"#[^\r\n]*+"
@@ -45,7 +47,9 @@ STRING_LIST_PATTERN = rf"^{_WS}(?:{_LIST}|{_TUPLE}){_WS}$"
 _ITEMS_IN_ORDER = rf"{_COMMENT}|({_ITEM})"
 
 # Escape tokens of a literal body: one escape, or a run without backslashes.
-_TOKEN = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|\r\n|[\s\S])|[^\\]++"
+# An emoji may be written as two escapes, a surrogate pair.
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_TOKEN = _PAIR + r"|\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3}|\r\n|[\s\S])|[^\\]++"
 
 # Single-character escapes and what they stand for.
 _SIMPLE_ESCAPES = {
@@ -74,6 +78,8 @@ def _decode_token(t: Column) -> Column:
     for esc, ch in _SIMPLE_ESCAPES.items():
         expr = expr.when(t == F.lit(esc), F.lit(ch))
     body = F.substring(t, 3, 8)
+    expr = expr.when(t.rlike(f"^{_PAIR}"), F.decode(F.unhex(F.concat(F.substring(t, 3, 4), F.substring(t, 9, 4))), "UTF-16BE"))
+    expr = expr.when(t.rlike(r"^\\(?:u|U0000)[dD][89a-fA-F]"), F.lit("\ufffd"))
     expr = expr.when(t.rlike(r"^\\[xuU]"), _code_point(body))
     expr = expr.when(t.rlike(r"^\\[0-7]"), _code_point(F.conv(F.substring(t, 2, 3), 8, 16)))
     # Any other escape keeps its backslash, as Python does.
@@ -82,7 +88,7 @@ def _decode_token(t: Column) -> Column:
 
 def _decode_literal(lit: Column) -> Column:
     prefix = F.lower(F.regexp_extract(lit, r"^([uUrR]?)", 1))
-    body = F.regexp_extract(lit, r"^[uUrR]?.([\s\S]*).$", 1)
+    body = F.regexp_extract(lit, r"""^[uUrR]?('''|\"\"\"|.)([\s\S]*)\1$""", 2)
     decoded = F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_TOKEN), 0), _decode_token), "")
     return F.when((prefix == "r") | ~body.contains("\\"), body).otherwise(decoded)
 

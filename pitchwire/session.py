@@ -23,10 +23,13 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local session, as in tests) is a
-    private folder made and registered.
+    A local session without the setting gets a private folder, which is
+    registered; on a cluster, whose executors could not see it, the setting
+    is required.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="pitchwire-")
         spark.conf.set(CHECKPOINT_KEY, root)

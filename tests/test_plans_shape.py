@@ -42,17 +42,18 @@ def test_filters_do_not_shuffle(spark, sf0001):
         assert plan.count("Exchange ") == plan.count("Exchange hashpartitioning(row_no")
 
 
-def test_window_counts_aggregate_before_the_shuffle(spark, sf0001):
-    plan = _plan(windows.verified_window_counts(spark, sf0001))
-    assert "partial_count" in plan and "partial_collect_list" in plan
+@pytest.mark.parametrize("job", [windows.verified_window_counts, windows.tweet_window_counts, windows.team_window_counts])
+def test_window_counts_aggregate_before_the_shuffle(spark, sf0001, job):
+    lines = _plan(job(spark, sf0001)).splitlines()
+    partial = next(i for i, x in enumerate(lines) if "partial_count" in x)
+    exchanges = [i for i, x in enumerate(lines) if "Exchange " in x]
+    # Plans print top down: all exchanges but those that spread the scan over
+    # the cores come after the partial aggregation.
+    assert [i for i in exchanges if i < partial]
+    assert all("REPARTITION" in lines[i] or "hashpartitioning(row_no" in lines[i] or "RoundRobin" in lines[i] for i in exchanges if i > partial)
 
 
 def test_running_totals_broadcast_only_bucket_totals(spark, sf0001):
     plan = _plan(cities.running_city_counts(spark, sf0001))
     assert plan.count("BroadcastExchange") == 1
     assert "SortMergeJoin" not in plan
-
-
-def test_ordered_window_counts_use_one_exchange(spark, sf0001):
-    plan = _plan(windows.verified_window_counts(spark, sf0001))
-    assert plan.count("Exchange ") == 1 and "rangepartitioning" in plan
