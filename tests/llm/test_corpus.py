@@ -171,6 +171,19 @@ def test_near_duplicates(docs, empty, rows):
     assert twice.columns == docs.columns and twice.count() == twice.select("doc_id").distinct().count()
 
 
+def test_near_duplicates_far_from_the_smallest(spark):
+    """Copies with changed words, so that most pairs lie about the limit."""
+    rng = random.Random(9)
+    words, rows = sentence(rng, 60).split(" "), []
+    for i in range(150):
+        own = list(words)
+        for k in rng.sample(range(60), rng.choice([0, 1, 2, 3])):
+            own[k] = f"new{rng.randrange(4)}"
+        rows.append((i, " ".join(own)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()}
+    assert got == brute_components(rows, 4, 80)
+
+
 def test_exact_duplicates(spark, docs, rows):
     path = fresh_dir(spark, "rows")
     docs.repartition(3).write.mode("overwrite").parquet(path)
