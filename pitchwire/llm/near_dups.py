@@ -151,13 +151,14 @@ def _block(nodes: pa.ListScalar) -> tuple[np.ndarray, ...]:
 
 
 def _rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is in ``ids``. A bitmap of hashed ids drops
-    most others before the shuffle."""
+    """``docs`` whose ``doc_id`` is in ``ids``, which are distinct. A bitmap of
+    hashed ids drops most others before the shuffle; a semi join would be moved
+    ahead of it by the optimizer."""
     code = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
     word, bit = F.shiftright(code, 6), F.expr("shiftleft(1L, int(pmod(xxhash64(doc_id), 64)))")
     bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     maybe = docs.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return maybe.select(*docs.columns).join(ids, "doc_id", "left_semi")
+    return maybe.select(*docs.columns).join(ids, "doc_id")
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
