@@ -128,13 +128,16 @@ def _least_agreement(percent: int) -> float:
 def _likely(batches: Iterator[pa.RecordBatch], percent: int, most: int) -> Iterator[pa.RecordBatch]:
     """Pairs across two blocks of nodes that lie in different components and
     whose sizes and sketches allow a link: the ``most`` best of each node.
-    ``cut`` says that the node has more."""
+    ``cut`` says that the node has more. A pair with several common keys
+    counts under the first one only, and from one side if both propose."""
     for batch in batches:
-        for left, right in zip(batch["apart"], batch["members"], strict=True):
-            (ids, n, root, marks), (ids2, n2, root2, marks2) = map(_block, (left, right))
+        for key, left, right in zip(batch["key"].to_pylist(), batch["apart"], batch["members"], strict=True):
+            (ids, n, root, _, keys, marks), (ids2, n2, root2, apart2, keys2, marks2) = map(_block, (left, right))
+            band = int(np.flatnonzero(keys[0] == key)[0])
             pairs, cut = [np.zeros((2, 0), np.int64)], []
             for i in range(len(ids)):
-                near = np.flatnonzero((root2 != root[i]) & (100 * np.minimum(n2, n[i]) >= percent * np.maximum(n2, n[i])))
+                near = np.flatnonzero((root2 != root[i]) & (100 * np.minimum(n2, n[i]) >= percent * np.maximum(n2, n[i])) & (~apart2 | (ids2 > ids[i])))
+                near = near[~(keys2[near, :band] == keys[i, :band]).any(1)]
                 agree = (marks2[near] == marks[i]).sum(1)
                 best = np.argsort(-agree, kind="stable")[: np.count_nonzero(agree >= _least_agreement(percent))]
                 near = near[best[:most]]
@@ -145,9 +148,9 @@ def _likely(batches: Iterator[pa.RecordBatch], percent: int, most: int) -> Itera
 
 
 def _block(nodes: pa.ListScalar) -> tuple[np.ndarray, ...]:
-    parts = nodes.values.flatten()
-    marks = np.frombuffer(b"".join(parts[3].to_pylist()), np.uint8).reshape(-1, FINE_BINS)
-    return *(np.asarray(x) for x in parts[:3]), marks
+    *plain, keys, marks = nodes.values.flatten()
+    marks = np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(-1, FINE_BINS)
+    return *(x.to_numpy(zero_copy_only=False) for x in plain), keys.flatten().to_numpy().reshape(-1, BANDS), marks
 
 
 def _rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -186,11 +189,11 @@ def _proposals(met: DataFrame, marks: DataFrame, roots: DataFrame, percent: int,
     firsts = roots.select(F.col("node").alias("a"), F.col("root").alias("first_root"))
     rest = rest.join(firsts, "a", "left").withColumn("apart", F.col("root") != F.coalesce("first_root", "a"))
     rest = rest.withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("met") / BLOCK)))
-    members = F.collect_list(F.struct("node", "n", "root", "marks", "apart"))
+    members = F.collect_list(F.struct("node", "n", "root", "apart", "keys", "marks"))
     blocks = materialize(rest.groupBy("key", "block").agg(members.alias("members")), "blocks")
     apart = blocks.select("key", F.filter("members", lambda x: x["apart"]).alias("apart")).where(F.size("apart") > 0)
     across = apart.join(blocks.select("key", "members"), "key")
-    found = across.select("apart", "members").mapInArrow(partial(_likely, percent=percent, most=most), _SET + ", cut boolean")
+    found = across.select("key", "apart", "members").mapInArrow(partial(_likely, percent=percent, most=most), _SET + ", cut boolean")
     return materialize(found.groupBy("a", "b").agg(F.max("cut").alias("cut")), "proposals")
 
 
@@ -226,7 +229,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     roots = connected_components(links)
     open_nodes = _unsettled(met, roots).select(F.col("node").alias("doc_id")).distinct()
     marks = _rows_with(docs, materialize(open_nodes, "open-nodes")).mapInArrow(partial(_marks, size=shingle_words), "node long, marks binary")
-    marks = materialize(marks.dropDuplicates(["node"]), "marks")
+    marks = materialize(marks.dropDuplicates(["node"]).join(nodes.select("node", "keys"), "node"), "marks")
     for most in PROPOSALS:
         proposed = _proposals(met, marks, roots, percent, most)
         fresh = materialize(proposed.select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs")
