@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Adds one micro-batch's rows to a result table: ``(rows, table, batch_id)``.
+Store = Callable[[DataFrame, str, int], None]
+
 
 def append_table(df: DataFrame, path: str, cols: list[str] | None = None) -> None:
     """Append the chosen columns to a Parquet table."""
@@ -20,6 +25,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def folder_tables(root: str) -> Store:
+    """Store result tables as Parquet folders under ``root``."""
+    return lambda df, table, batch_id: write_batch(df, f"{root.rstrip('/')}/{table}", batch_id)
+
+
 def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the table with a complete-mode micro-batch's full result.
 

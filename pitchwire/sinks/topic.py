@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwire.functions.codec import encode_json
 
+# Sends one micro-batch's messages to a topic: ``(messages, topic, batch_id)``.
+Send = Callable[[DataFrame, str, int], None]
+
 
 def as_messages(df: DataFrame, topic: str, fields: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows as topic messages: ``topic``, NULL ``key``, JSON text ``value``.
@@ -46,3 +51,13 @@ def append_segment(messages: DataFrame, path: str, batch_id: int | None = None)
         rows.write.mode("append").parquet(path)
     else:
         rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/segment={batch_id:012d}")
+
+
+def folder_topics(root: str) -> Send:
+    """Send to topic folders under ``root``; a replayed batch is stored once."""
+    return lambda messages, topic, batch_id: append_segment(messages, f"{root.rstrip('/')}/{topic}", batch_id)
+
+
+def kafka_topics(servers: str) -> Send:
+    """Send to Kafka, at least once: a replayed batch is sent again."""
+    return lambda messages, topic, batch_id: write_kafka(messages, servers)

@@ -14,12 +14,12 @@ from pitchwire.operators.fanout import spread
 from pitchwire.operators.windows import WATERMARK
 from pitchwire.plans import results as R
 from pitchwire.plans.cities import running_counts
-from pitchwire.plans.topic import ROUTES, decode_routed_messages, route_tweets
+from pitchwire.plans.topic import ROUTES, decode_routed_messages
 from pitchwire.plans.windows import verified_activity
 from pitchwire.schema import TWEET_FIELDS, WINDOW_TOPIC
 from pitchwire.session import path_exists
-from pitchwire.sinks.tables import write_batch, write_snapshot
-from pitchwire.sinks.topic import append_segment, as_messages
+from pitchwire.sinks.tables import Store, folder_tables, write_batch, write_snapshot
+from pitchwire.sinks.topic import Send, as_messages
 from pitchwire.sources.csv_export import split_records, tweet_rows
 from pitchwire.sources.topic import archive_rows, decode_messages
 
@@ -51,23 +51,22 @@ def window_count_stream(records: DataFrame, mode: str = "complete", watermark: s
 
 
 def start_window_counts(
-    records: DataFrame, out: str, checkpoint: str, mode: str = "complete", topic_dir: str | None = None, trigger=None
+    records: DataFrame, out: str | None, checkpoint: str, mode: str = "complete", send: Send | None = None, trigger=None
 ) -> StreamingQuery:
     """Run the windowed count. In complete mode ``out`` holds the current
     snapshot; in append and update modes every micro-batch's rows are kept
-    under its batch id. With ``topic_dir`` each micro-batch's rows are also
-    sent as JSON messages to the windowed-count topic folder."""
+    under its batch id. With ``send`` each micro-batch's rows also go to the
+    windowed-count topic as JSON messages; ``out`` may then be None."""
     store = write_snapshot if mode == "complete" else write_batch
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if not topic_dir:
-            store(df, out, batch_id)
-            return
         df = df.persist()
         try:
-            store(df, out, batch_id)
-            # Messages go out in window order, as the topic's readers expect.
-            append_segment(as_messages(df.orderBy("start_time"), WINDOW_TOPIC), topic_dir, batch_id)
+            if out:
+                store(df, out, batch_id)
+            if send:
+                # Messages go out in window order, as the topic's readers expect.
+                send(as_messages(df.orderBy("start_time"), WINDOW_TOPIC), WINDOW_TOPIC, batch_id)
         finally:
             df.unpersist()
 
@@ -153,11 +152,19 @@ def start_running_city_counts(records: DataFrame, out: str, totals: str, checkpo
 
 
 def start_result_tables(
-    records: DataFrame, out_root: str, checkpoint: str, tables: tuple[str, ...] = R.STREAM_TABLES, trigger=None
+    records: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    tables: tuple[str, ...] = R.STREAM_TABLES,
+    trigger=None,
+    store: Store | None = None,
 ) -> StreamingQuery:
     """The table consumers: store each table's rows and quarantine refused
     ones with a reason, per micro-batch. ``id`` comes from the record's
-    partition and offset, ``timestamp`` is the insert time."""
+    partition and offset, ``timestamp`` is the insert time. ``store`` puts
+    the rows elsewhere than under ``out_root``, such as in a database;
+    refused ones stay there."""
+    keep, quarantine = store or folder_tables(out_root), folder_tables(out_root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(spread(df, "partition", "offset"))
@@ -168,53 +175,61 @@ def start_result_tables(
                 stored = mine.where(F.col("reason").isNull()).select(
                     R.record_id(), *R.TABLE_COLUMNS[table], F.current_timestamp().alias("timestamp")
                 )
-                write_batch(stored, f"{out_root}/{table}", batch_id)
+                keep(stored, table, batch_id)
                 refused = mine.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-                write_batch(refused, f"{out_root}/{table}_refused", batch_id)
+                quarantine(refused, f"{table}_refused", batch_id)
         finally:
             outcomes.unpersist()
 
     return _start(records, checkpoint, trigger, "append", batch)
 
 
-def start_router(records: DataFrame, topics_root: str, checkpoint: str, trigger=None, log: str | None = None) -> StreamingQuery:
-    """Route whole tweets to the three topic folders as JSON messages.
+def start_route(records: DataFrame, topic: str, send: Send, checkpoint: str, trigger=None, log: str | None = None) -> StreamingQuery:
+    """Route the whole tweets that belong to one topic there as JSON messages.
 
     Messages carry the 13 fields and the parsed event time (as
     ``timestamp``), NULL fields omitted. With ``log``, every routed record
     is also kept in a table with its topic and source partition and offset.
     """
+    belongs = dict(ROUTES)[topic]
 
     def batch(raw: DataFrame, batch_id: int) -> None:
-        df = decode_messages(spread(raw, "partition", "offset")).persist()
+        df = decode_messages(spread(raw, "partition", "offset")).where(belongs()).persist()
         try:
-            for topic, cond in ROUTES:
-                sent = df.where(cond()).withColumnRenamed("event_time", "timestamp")
-                append_segment(as_messages(sent, topic, (*TWEET_FIELDS, "timestamp")), f"{topics_root}/{topic}", batch_id)
+            send(as_messages(df.withColumnRenamed("event_time", "timestamp"), topic, (*TWEET_FIELDS, "timestamp")), topic, batch_id)
             if log:
-                write_batch(route_tweets(df), log, batch_id)
+                routed = df.select(F.lit(topic).alias("out_topic"), "partition", "offset", *TWEET_FIELDS, "event_time")
+                write_batch(routed, log, batch_id)
         finally:
             df.unpersist()
 
     return _start(records, checkpoint, trigger, "append", batch)
 
 
-def start_all(
-    records: DataFrame, topics_root: str, checkpoint_root: str, trigger=None, log: str | None = None
-) -> list[StreamingQuery]:
-    """The streaming job: routing plus the windowed-count topic, two queries
-    off one record stream; ``log`` keeps the routing log (see
-    :func:`start_router`)."""
-    return [
-        start_router(records, topics_root, f"{checkpoint_root}/router", trigger, log),
-        start_window_counts(
-            records,
-            f"{topics_root}/_window_snapshots",
-            f"{checkpoint_root}/windows",
-            topic_dir=f"{topics_root}/{WINDOW_TOPIC}",
-            trigger=trigger,
-        ),
-    ]
+def start_all(records: DataFrame, send: Send, checkpoint_root: str, trigger=None, log: str | None = None) -> list[StreamingQuery]:
+    """The streaming job: three routed topics and the windowed-count topic,
+    each a query with a checkpoint of its own. ``log`` is the root of the
+    routing logs, one per topic (see :func:`start_route`). Wait for them with
+    :func:`run_together`."""
+    routes = [start_route(records, t, send, f"{checkpoint_root}/{t}", trigger, log and f"{log}/{t}") for t, _ in ROUTES]
+    return [*routes, start_window_counts(records, None, f"{checkpoint_root}/{WINDOW_TOPIC}", send=send, trigger=trigger)]
+
+
+def run_together(queries: list[StreamingQuery], to_the_end: bool = False) -> None:
+    """Wait until one of the queries ends, then stop the others; its failure
+    is raised. With ``to_the_end``, for ``availableNow`` triggers, a query
+    that has finished leaves the others running, and only a failure stops
+    them."""
+    running = list(queries)
+    try:
+        while running:
+            left = [q for q in running if not q.awaitTermination(0.2)]
+            if len(left) < len(running) and not to_the_end:
+                return
+            running = left
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def start_topic_reader(records: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:

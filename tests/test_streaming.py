@@ -6,6 +6,8 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pitchwire.operators.windows import window_counts
@@ -13,6 +15,8 @@ from pitchwire.plans import streams
 from pitchwire.plans.cities import city_counts
 from pitchwire.plans.windows import verified_activity
 from pitchwire.schema import TOPIC_RECORD_SCHEMA
+from pitchwire.sinks.jdbc import jdbc_tables, read_back
+from pitchwire.sinks.topic import folder_topics
 from pitchwire.sources.csv_export import read_export_folder, split_records, tweet_rows
 from pitchwire.sources.topic import decode_messages, read_topic_folder
 from pitchwire.streaming import jobs
@@ -253,8 +257,43 @@ def test_stream_router_equals_batch_router(spark, odd):
     rec = read_topic_folder
     folder = _tmp()
     _split_topic(spark, odd, folder, 2, range(2))
-    jobs.start_router(rec(spark, folder, stream=True, max_files_per_trigger=1), f"{work}/topics", f"{work}/cp").awaitTermination()
+    queries = jobs.start_all(rec(spark, folder, stream=True, max_files_per_trigger=1), folder_topics(f"{work}/topics"), f"{work}/cp")
+    assert len({q.id for q in queries}) == 4
+    jobs.run_together(queries, to_the_end=True)
     topics = [read_topic_folder(spark, f"{work}/topics/{t}", stream=False) for t in ("VerifiedUserCheck", "GeoLocation", "TeamSpecific")]
     back = decode_routed_messages(topics[0].unionByName(topics[1]).unionByName(topics[2]))
     exp = route_tweets(decode_messages(spark.read.parquet(f"{odd}/ingest_messages.parquet"))).drop("partition", "offset")
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, exp.select(*back.columns).collect()))
+
+
+def test_one_failed_output_ends_the_job(spark, odd):
+    folder, work = _tmp(), _tmp()
+    _split_topic(spark, odd, folder, 2, range(2))
+    to_folder = folder_topics(f"{work}/topics")
+
+    def send(messages, topic, batch_id):
+        if topic == "GeoLocation":
+            raise ValueError("topic is gone")
+        to_folder(messages, topic, batch_id)
+
+    queries = jobs.start_all(_stream(spark, folder), send, f"{work}/cp", trigger={"processingTime": "1 second"})
+    with pytest.raises(StreamingQueryException, match="topic is gone"):
+        jobs.run_together(queries)
+    assert not any(q.isActive for q in queries)
+
+
+def test_database_tables_store_a_replayed_batch_once(spark, odd):
+    folder, work = _tmp(), _tmp()
+    _split_topic(spark, odd, folder, 2, range(2))
+    store = jdbc_tables(f"jdbc:derby:{work}/db;create=true", "tables of the test")
+
+    def twice(df, table, batch_id):
+        store(df, table, batch_id)
+        store(df, table, batch_id)
+
+    jobs.start_result_tables(_stream(spark, folder), f"{work}/tables", f"{work}/cp", store=twice).awaitTermination()
+    for table, job in (("verified_tweets", streams.verified_tweets), ("team_mentions", streams.team_mentions)):
+        exp = job(spark, odd).drop("id", "timestamp")
+        got = read_back(spark, f"jdbc:derby:{work}/db", table)
+        assert Counter(map(tuple, got.select(*exp.columns).collect())) == Counter(map(tuple, exp.collect()))
+        assert got.where(F.col("timestamp").isNull()).count() == 0
