@@ -264,6 +264,8 @@ def test_stream_router_equals_batch_router(spark, odd):
     back = decode_routed_messages(topics[0].unionByName(topics[1]).unionByName(topics[2]))
     exp = route_tweets(decode_messages(spark.read.parquet(f"{odd}/ingest_messages.parquet"))).drop("partition", "offset")
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, exp.select(*back.columns).collect()))
+    log = streams.stream_tweet_router(spark, odd)
+    assert Counter(map(tuple, log.select(*back.columns).collect())) == Counter(map(tuple, exp.select(*back.columns).collect()))
 
 
 def test_one_failed_output_ends_the_job(spark, odd):
