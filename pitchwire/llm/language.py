@@ -24,6 +24,7 @@ UNKNOWN = "und"
 WINDOW_BYTES = 64
 STATES = 8
 _BATCH = 2048
+_JUDGED = 20_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -180,7 +181,10 @@ def label_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 16
     labelled. ``columns`` (default: all) are kept. A prediction depends on
     the text alone.
     """
-    model = train(*training_windows(labelled, per_language))
+    return _labelled_by(train(*training_windows(labelled, per_language)), docs, columns)
+
+
+def _labelled_by(model: dict, docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns = [c for c in columns or docs.columns if c not in ("lang_pred", "score")]
     kept = [docs.schema[c] for c in columns]
     schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -188,6 +192,30 @@ def label_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 16
     return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(run, schema)
 
 
+def in_taught_languages(docs: DataFrame, per_language: int = 1600, loss: float = 0.005) -> DataFrame:
+    """The rows of ``docs`` (``text, lang``) in a language that the labelled
+    ones among them teach.
+
+    A network that must choose spreads its probability over several languages
+    when it reads one it was never taught, or no language at all. So a text
+    goes if its score lies under the limit that all but ``loss`` of labelled
+    texts reach which were not learnt from (all of them, if they are few).
+    Texts without a letter go too. If nothing is labelled, every row stays.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    lot = F.crc32(F.col("text").cast("binary"))
+    model = train(*training_windows(labelled.where(lot % 5 != 0), per_language))
+    if not model["languages"]:
+        return docs
+    # About this many scores place the limit; every row is then held to it.
+    thin = max(1, labelled.count() // 5 // _JUDGED)
+    judged = _labelled_by(model, labelled.where(lot % (5 * thin) == 0), ["lang"])
+    judged = judged.where(F.col("lang_pred") != UNKNOWN)
+    limit = judged.agg(F.percentile_approx("score", loss, 10_000)).first()[0] or 0.0
+    known = _labelled_by(model, docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limit))
+    return known.select(*docs.columns)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fifth of the documents, by id, that are never learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

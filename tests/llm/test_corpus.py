@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitchwire.llm import chat, decontaminate, exact_dups, kd_shards, language, line_dedup, mixing, near_dups, private_data, suffix_dups
 from pitchwire.llm.suffix_sort import sorted_suffixes
 from pitchwire.session import fresh_dir
@@ -146,6 +147,22 @@ def test_languages(spark, empty):
     assert language.label_languages(docs, docs.limit(0)).where("lang_pred != 'und'").count() == 0
 
 
+def test_only_taught_languages_stay(spark, empty):
+    rng = random.Random(4)
+    make = {"en": ["the", "with", "thing", "and", "where"], "de": ["und", "schön", "nicht", "zwei", "ich"], "fr": ["où", "les", "eau", "très", "que"]}
+    rows = [(i, " ".join(rng.choices(make[x], k=rng.randint(10, 60))), x) for i, x in enumerate(rng.choices(list(make), k=600))]
+    # Made-up words of a language without labels.
+    rows += [(1000 + i, " ".join(rng.choices(["kysymys", "joki", "hyvää", "pöllö", "maja", "jäätikkö"], k=40)), None) for i in range(50)]
+    rows += [(2000, "12 + 3", "en"), (2001, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert len([i for i in kept if i < 600]) >= 590
+    assert len([i for i in kept if i >= 1000]) <= 5
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows)
+    assert corpus_pipeline.keep_known_languages(spark, empty, "").count() == 0
+
+
 def brute_components(rows, size, percent):
     sets = {}
     for i, t, *_ in rows:
