@@ -8,6 +8,11 @@ leftmost on ties), its anchor; strings in a row that share it make a segment.
 Equal strings have equal anchors, so segments are dealt to shards by anchor,
 and each shard is sorted on its own by external induced sorting.
 
+Where a common passage meets text that differs per document, an anchor has a
+new segment in each of them. Once these outgrow a shard, they are cut into
+their strings, and each string is dealt by its own hash: equal ones still
+meet, and as they are whole, nothing is left to sort.
+
 Most anchors occur once. A first pass compares short marks of all anchors, so
 that only segments whose anchor occurs again are sent. Exact copies of an
 earlier text go as a whole and take no part. Texts are stored once, in packs
@@ -120,10 +125,31 @@ def _by_group(code: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np
     return distinct[order], np.searchsorted(group[order], np.arange(groups + 1)), place[which], count[order]
 
 
+def _variety(raw: np.ndarray, first: np.ndarray, size: np.ndarray, which: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """For every anchor of a pack 0 if it occurs once, else 1 plus the binary
+    logarithm, rounded up, of how many different segments have it."""
+    rows = np.flatnonzero(count[which] > 1)
+    found = (count > 1).astype(np.uint8)
+    if len(rows):
+        start, last = first[rows], first[rows] + size[rows] + LENGTH - 9
+        halves = np.ndarray(len(raw) - 7, "<u8", np.ascontiguousarray(raw).data, 0, (1,))
+        code = mix64(size[rows].astype(np.uint64))
+        for k in range(0, WINDOWS + LENGTH - 1, 8):
+            code = mix64(code + halves[np.minimum(start + k, last)])
+        order = np.lexsort((code, which[rows]))
+        own, code = which[rows][order], code[order]
+        new = np.concatenate(([True], (own[1:] != own[:-1]) | (code[1:] != code[:-1])))
+        different = np.bincount(own[new], minlength=len(count))
+        found += np.ceil(np.log2(np.maximum(different, 1))).astype(np.uint8)
+    return found
+
+
 def _marks(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k, raw, ends, copy in _texts(batch):
-            distinct, start, _, count = _by_group(_own_anchors(raw, ends, copy)[2], groups)
+            first, size, code, _ = _own_anchors(raw, ends, copy)
+            distinct, start, which, count = _by_group(code, groups)
+            variety = _variety(raw, first, size, which, count)
             short = (distinct >> _HALF).astype(np.uint32)
             full = np.flatnonzero(np.diff(start))
             cut = [(start[g], start[g + 1]) for g in full]
@@ -131,35 +157,48 @@ def _marks(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Record
                 pa.array(full),
                 pa.array(np.full(len(full), batch["pack"][k].as_py())),
                 pa.array([short[a:b].tobytes() for a, b in cut], pa.binary()),
-                pa.array([(count[a:b] > 1).tobytes() for a, b in cut], pa.binary()),
+                pa.array([variety[a:b].tobytes() for a, b in cut], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "pack", "marks", "again"])
+            yield pa.RecordBatch.from_arrays(columns, ["part", "pack", "marks", "variety"])
 
 
-def _repeated(group: pa.Table) -> pa.Table:
-    """Which marks of a group occur in several packs, or often in one."""
+def _repeated(group: pa.Table, shard_bytes: int) -> pa.Table:
+    """Which marks of a group occur in several packs, or often in one, and
+    which have more segments than fit in a shard. A pack's first segment does
+    not count for that, since a common passage has the same one in all."""
     marks = [np.frombuffer(x.as_buffer(), np.uint32) for x in group["marks"]]
     which, count = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)[1:]
-    again = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in group["again"]]) | (count[which] > 1)
+    variety = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in group["variety"]])
+    again = (variety > 0) | (count[which] > 1)
+    segments = np.bincount(which, np.where(variety > 1, np.exp2(variety - 1.0), 0), len(count))
+    wide = (segments * (WINDOWS + LENGTH - 1) > shard_bytes)[which]
     cuts = np.cumsum([len(x) for x in marks])[:-1]
-    flags = pa.array([np.packbits(x).tobytes() for x in np.split(again, cuts)], pa.binary())
-    return pa.table({"part": group["part"], "pack": group["pack"], "flags": flags})
+    flags, wide = (pa.array([np.packbits(x).tobytes() if x.any() else b"" for x in np.split(y, cuts)], pa.binary()) for y in (again, wide))
+    return pa.table({"part": group["part"], "pack": group["pack"], "flags": flags, "wide": wide})
 
 
 def _segments(batches: Iterator[pa.RecordBatch], groups: int, with_text: bool) -> Iterator[pa.RecordBatch]:
     """The segments whose anchor occurs again: each one's place, or its text
-    with the smallest document of the pack that holds it."""
+    with the smallest document of the pack that holds it. Those of wide
+    anchors are cut into strings, whose own hashes stand for the anchor."""
     for batch in batches:
         for k, raw, ends, copy in _texts(batch):
             first, size, code, owner = _own_anchors(raw, ends, copy)
             distinct, start, place, _ = _by_group(code, groups)
-            again = np.zeros(len(distinct), bool)
+            again, wide = np.zeros(len(distinct), bool), np.zeros(len(distinct), bool)
             for x in batch["flags"][k].as_py() or ():
                 a, b = start[x["part"]], start[x["part"] + 1]
-                again[a:b] = np.unpackbits(np.frombuffer(x["flags"], np.uint8), count=b - a)
-            kept = np.flatnonzero(again[place])
-            first, size, code = first[kept], size[kept], code[kept].view(np.int64)
-            doc, data = np.asarray(batch["ids"][k].values)[owner[kept]], raw.tobytes()
+                for marked, bits in ((again, x["flags"]), (wide, x["wide"])):
+                    if bits:
+                        marked[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+            kept, data = np.flatnonzero(again[place]), raw.tobytes()
+            strings = np.where(wide[place[kept]], size[kept], 1)
+            kept, single = np.repeat(kept, strings), np.repeat(wide[place[kept]], strings)
+            step = np.arange(len(kept)) - np.repeat(np.cumsum(strings) - strings, strings)
+            first, size, code = first[kept] + step, np.where(single, 1, size[kept]), code[kept].view(np.int64)
+            own = [xxhash.xxh64_intdigest(data[a : a + LENGTH]) for a in first[single].tolist()]
+            code[single] = np.array(own, np.uint64).view(np.int64)
+            doc = np.asarray(batch["ids"][k].values)[owner[kept]]
             cuts = zip(first.tolist(), (first + size + LENGTH - 1).tolist(), strict=True)
             if with_text:
                 order = np.argsort(-doc, kind="stable")
@@ -248,7 +287,24 @@ def _with_copies(packs: DataFrame) -> DataFrame:
     return packs.join(materialize(copies, "copies"), "pack", "left")
 
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+def _known_repeats(packs: DataFrame, groups: int, shard_bytes: int) -> DataFrame:
+    """The packs with ``flags``, which of their anchors occur again or are
+    wide. Packs without any text to compare are left out."""
+    marks = packs.select("pack", "ends", "data", "copies").mapInArrow(partial(_marks, groups=groups), "part long, pack long, marks binary, variety binary")
+
+    def repeated(group: pa.Table) -> pa.Table:
+        return _repeated(group, shard_bytes)
+
+    flags = marks.groupBy("part").applyInArrow(repeated, "part long, pack long, flags binary, wide binary")
+    flags = materialize(flags.groupBy("pack").agg(F.collect_list(F.struct("part", "flags", "wide")).alias("flags")), "flags")
+    return packs.select("pack", "ids", "ends", "data", "copies").join(flags, "pack")
+
+
+def _repeated_texts(known: DataFrame, groups: int) -> DataFrame:
+    return known.mapInArrow(partial(_segments, groups=groups, with_text=True), "anchor long, text binary, doc long")
+
+
+def drop_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """What is left of each row of ``docs`` (``doc_id, text``): ``doc_id,
     n_bytes, n_removed, n_spans, kept`` (UTF-8 bytes, which may begin or end
     inside a character).
@@ -256,16 +312,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     All strings are judged on the texts as given, and none spans two of them.
     A null text is empty; texts under 50 bytes stay whole. Rows with the same
     id take nothing from each other. Rows without an id come after all
-    others. Other columns are not read.
+    others. Other columns are not read. ``shard_bytes`` of text are sorted at
+    a time.
     """
     packs = _with_copies(_deal_packs(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")))
     size = packs.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    groups, shards = size // MARKED_BYTES + 1, size // SHARD_BYTES + 1
-    marks = packs.select("pack", "ends", "data", "copies").mapInArrow(partial(_marks, groups=groups), "part long, pack long, marks binary, again binary")
-    flags = marks.groupBy("part").applyInArrow(_repeated, "part long, pack long, flags binary")
-    flags = materialize(flags.groupBy("pack").agg(F.collect_list(F.struct("part", "flags")).alias("flags")), "flags")
-    known = packs.select("pack", "ids", "ends", "data", "copies").join(flags, "pack")
-    texts = known.mapInArrow(partial(_segments, groups=groups, with_text=True), "anchor long, text binary, doc long")
+    groups, shards = size // MARKED_BYTES + 1, size // shard_bytes + 1
+    known = _known_repeats(packs, groups, shard_bytes)
+    texts = _repeated_texts(known, groups)
     places = known.mapInArrow(
         partial(_segments, groups=groups, with_text=False), "pack long, first long, size long, doc long, anchor long, digest long"
     )

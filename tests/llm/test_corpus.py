@@ -231,9 +231,8 @@ def test_leaks(spark, empty):
     assert decontaminate.find_leaks(empty, bench).count() == 0 and decontaminate.find_leaks(table, bench.limit(0)).count() == 0
 
 
-def test_repeated_passages(docs, empty, rows):
-    got = {r.doc_id: r for r in suffix_dups.drop_repeated_passages(docs).collect()}
-    first = {}
+def check_repeated_passages(got, rows):
+    got, first = {r.doc_id: r for r in got.collect()}, {}
     for i, t, *_ in rows:
         raw = (t or "").encode()
         gone = bytearray(len(raw))
@@ -242,9 +241,25 @@ def test_repeated_passages(docs, empty, rows):
                 gone[k : k + 50] = b"\1" * 50
         assert (got[i].n_bytes, got[i].n_removed) == (len(raw), sum(gone))
         assert got[i].kept == bytes(c for c, g in zip(raw, gone, strict=True) if not g)
+
+
+def test_repeated_passages(docs, empty, rows):
+    check_repeated_passages(suffix_dups.drop_repeated_passages(docs), rows)
     assert suffix_dups.drop_repeated_passages(empty).count() == 0
 
 
+def test_common_passage_after_different_texts(spark):
+    """No anchor may gather a segment of every document."""
+    rng = random.Random(6)
+    passage = sentence(rng, 30)
+    rows = [(i, f"{rng.getrandbits(200):x}{passage}{rng.getrandbits(200):x}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    packs = suffix_dups._with_copies(suffix_dups._deal_packs(docs))
+    texts = suffix_dups._repeated_texts(suffix_dups._known_repeats(packs, 1, 4000), 1).distinct()
+    assert texts.groupBy("anchor").agg(F.sum(F.length("text")).alias("n")).agg(F.max("n")).first()[0] <= 8000
+    check_repeated_passages(suffix_dups.drop_repeated_passages(docs, shard_bytes=4000), rows)
+
+
 @pytest.mark.parametrize("memory", [1 << 20, 9])
 def test_suffix_order(memory):
     """Also when queues go to disk and names are sorted by recursion."""
