@@ -4,7 +4,8 @@ Addresses and numbers are found by pattern. Each such value is an entity to
 protect, but the words around it may reveal it just as well. How much a word
 tells is estimated from the corpus: the pointwise mutual information of word
 and entity, divided by the entity's own information. At 1 the word occurs
-only beside the entity. In documents that hold the entity, words above one
+only beside the entity. All numbers are of different texts, so copies prove
+nothing, while a line that many documents share counts in each. In documents that hold the entity, words above one
 threshold are generalised and above a higher one removed.
 """
 
@@ -17,7 +18,6 @@ from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +36,11 @@ _DIGIT = re.compile(r"[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
 # Words on either side of an entity that count as its context.
 REACH = 8
+# Size of the bitmap that finds texts with copies before they are shuffled.
+_COPY_BITS = 1 << 26
 
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
-_NEAR = "array<struct<entity: string, context: long, terms: array<string>>>"
+_NEAR = "array<struct<entity: string, terms: array<string>>>"
 
 
 def _luhn(digits: list[int]) -> bool:
@@ -88,37 +90,58 @@ def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if spans:
                 own = []
                 for a, b, _ in spans:
-                    terms = _context(text, a, b)
-                    context = xxhash.xxh64_intdigest(" ".join(terms)) >> 1
-                    own.append({"entity": text[a:b].lower(), "context": context, "terms": sorted(set(terms))})
+                    own.append({"entity": text[a:b].lower(), "terms": sorted(set(_context(text, a, b)))})
                 ids.append(i)
                 near.append(own)
         rows = pa.array(ids, pa.int64())
-        kind = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("terms", pa.list_(pa.string()))]))
+        kind = pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))]))
         yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["text_hash"].take(rows), pa.array(near, kind)], ["doc_id", "text_hash", "near"])
 
 
+def _words(text: str) -> set[str]:
+    return {x.lower() for x in set(_TERM.findall(text))}
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a batch each word occurs."""
+    """The sum of ``weight`` over the texts of a batch that hold each word."""
     for batch in batches:
-        counts: Counter = Counter()
-        for text in batch["text"]:
-            counts.update(set(_TERM.findall(text.as_py().lower())))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
+        counts: dict[int, Counter] = {}
+        for text, weight in zip(batch["text"], batch["weight"].to_pylist(), strict=True):
+            counts.setdefault(weight, Counter()).update(_words(text.as_py()))
+        for weight, own in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.string()), pa.array([weight * n for n in own.values()], pa.int64())], ["term", "n"])
+
+
+def text_counts(docs: DataFrame) -> tuple[int, DataFrame]:
+    """How many different texts ``docs`` has, and ``term, n_term``, how many
+    of them hold each word.
+
+    Every row is counted where it lies; then the surplus of texts with copies
+    is taken off, so that only those texts are shuffled.
+    """
+    copied = docs.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copied = materialize(copied, "copied")
+    total = docs.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    word = F.shiftright(F.pmod("text_hash", F.lit(_COPY_BITS)), 6)
+    bit = F.expr("shiftleft(1L, int(pmod(text_hash, 64)))")
+    bitmap = copied.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    maybe = docs.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    surplus = maybe.select("text_hash", "text").dropDuplicates(["text_hash"]).join(copied, "text_hash").select("text", (1 - F.col("copies")).alias("weight"))
+    rows = docs.select("text", F.lit(1).cast("long").alias("weight"))
+    counts = [x.mapInArrow(_word_counts, "term string, n long") for x in (rows, surplus)]
+    return total, counts[0].union(counts[1]).groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def revealing_terms(entities: DataFrame, docs: DataFrame, min_contexts: int, min_disclosure: float) -> DataFrame:
     """``entity, term, disclosure`` of words that reveal an entity.
 
-    A word counts beside an entity once for each different context, so copies
-    of one text prove nothing; ``min_contexts`` of them are needed.
+    A word must stand beside it in ``min_contexts`` different texts.
     """
-    near = entities.select("doc_id", "text_hash", F.explode("near").alias("x")).select("doc_id", "text_hash", "x.*")
-    pairs = near.select("entity", "context", F.explode("terms").alias("term")).distinct()
+    near = entities.select("text_hash", F.explode("near").alias("x")).select("text_hash", "x.*")
+    pairs = near.select("text_hash", "entity", F.explode("terms").alias("term")).distinct()
     pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_contexts)
-    held = near.groupBy("entity").agg(F.count_distinct("doc_id", "text_hash").alias("n_entity"))
-    words = docs.select("text").mapInArrow(_word_counts, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
-    total = docs.agg(F.count(F.lit(1)).alias("total")).scalar()
+    held = near.select("text_hash", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    total, words = text_counts(docs)
     own = F.log(total / F.col("n_entity"))
     shared = F.log(total * F.col("together") / (F.col("n_entity") * F.col("n_term")))
     return pairs.join(held, "entity").join(words, "term").where(own > 0).select("entity", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= min_disclosure)

@@ -77,6 +77,19 @@ def test_personal_data(spark, empty):
     assert private_data.sanitise(empty).count() == 0
 
 
+def test_revealing_words_count_once_per_text(spark):
+    # Made-up addresses and names.
+    filler = [f"{a} {b} please write to our office for any help or ask {c} by mail at any time" for a in WORDS for b in WORDS for c in WORDS[:5]]
+    copied = [f"{w} write to Zorro amy@example.org" for w in WORDS[:6]] * 50
+    line = "please write to our office for any help or ask Quentin bob@example.org by mail at any time please write"
+    shared = [f"{w} {v}\n{line}" for w, v in zip(WORDS, WORDS[1:], strict=False)]
+    rows = list(enumerate(filler + copied + shared))
+    got = private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert not any("Zorro" in r.text or "Quentin" in r.text for r in got)
+    assert all("write to" in r.text for r in got)
+
+
 def test_mix(docs, empty, rows):
     got = mixing.mix_sources(docs, block_words=8).collect()
     assert len(got) == len(rows)
