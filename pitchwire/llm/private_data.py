@@ -1,10 +1,10 @@
 """Find personal data, and the words that give it away.
 
 Addresses and numbers are found by pattern. Each such value is an entity to
-protect, but the words around it may reveal it just as well. How much a word
+protect, but other words of the text may reveal it just as well. How much a word
 tells is estimated from the corpus: the pointwise mutual information of word
 and entity, divided by the entity's own information. At 1 the word occurs
-only beside the entity. All numbers are of different texts, so copies prove
+only in texts that hold the entity. All numbers are of different texts, so copies prove
 nothing, while a line that many documents share counts in each. In documents that hold the entity, words above one
 threshold are generalised and above a higher one removed.
 """
@@ -34,13 +34,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
-# Words on either side of an entity that count as its context.
-REACH = 8
 # Size of the bitmap that finds texts with copies before they are shuffled.
 _COPY_BITS = 1 << 26
+# Pairs of entity and word that a task counts before it passes them on.
+_PAIRS = 1 << 18
 
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
-_NEAR = "array<struct<entity: string, terms: array<string>>>"
 
 
 def _luhn(digits: list[int]) -> bool:
@@ -74,32 +73,44 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
-def _context(text: str, start: int, end: int) -> list[str]:
-    """The words next to a span; nothing is read beyond 400 characters, which
-    hold that many words unless they are very long."""
-    before = [m[0].lower() for m in _TERM.finditer(text, max(0, start - 400), start)][-REACH:]
-    return before + [m[0].lower() for _, m in zip(range(REACH), _TERM.finditer(text, end, end + 400), strict=False)]
+def _words(text: str) -> set[str]:
+    return {x.lower() for x in set(_TERM.findall(text))}
 
 
 def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entities of texts that have any, and all their words."""
     for batch in batches:
-        ids, near = [], []
+        rows, entities, terms = [], [], []
         for i, text in enumerate(batch["text"]):
             text = text.as_py()
             spans = find_spans(text)
             if spans:
-                own = []
-                for a, b, _ in spans:
-                    own.append({"entity": text[a:b].lower(), "terms": sorted(set(_context(text, a, b)))})
-                ids.append(i)
-                near.append(own)
-        rows = pa.array(ids, pa.int64())
-        kind = pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))]))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["text_hash"].take(rows), pa.array(near, kind)], ["doc_id", "text_hash", "near"])
+                rows.append(i)
+                entities.append(sorted({text[a:b].lower() for a, b, _ in spans}))
+                terms.append(sorted(_words(text)))
+        at, kind = pa.array(rows, pa.int64()), pa.list_(pa.string())
+        columns = [batch["doc_id"].take(at), batch["text_hash"].take(at), pa.array(entities, kind), pa.array(terms, kind)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "entities", "terms"])
 
 
-def _words(text: str) -> set[str]:
-    return {x.lower() for x in set(_TERM.findall(text))}
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each entity and word meet, in bounded portions."""
+
+    def portion(counts: Counter) -> pa.RecordBatch:
+        entity, term = zip(*counts, strict=True) if counts else ((), ())
+        columns = [pa.array(entity, pa.string()), pa.array(term, pa.string()), pa.array(list(counts.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["entity", "term", "n"])
+
+    counts: Counter = Counter()
+    for batch in batches:
+        for entities, terms in zip(batch["entities"], batch["terms"], strict=True):
+            terms = terms.as_py()
+            for entity in entities.as_py():
+                counts.update((entity, x) for x in terms)
+                if len(counts) >= _PAIRS:
+                    yield portion(counts)
+                    counts = Counter()
+    yield portion(counts)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,16 +146,20 @@ def text_counts(docs: DataFrame) -> tuple[int, DataFrame]:
 def revealing_terms(entities: DataFrame, docs: DataFrame, min_contexts: int, min_disclosure: float) -> DataFrame:
     """``entity, term, disclosure`` of words that reveal an entity.
 
-    A word must stand beside it in ``min_contexts`` different texts.
+    A word must share ``min_contexts`` different texts with it, anywhere in
+    them. Only texts with an entity that has so many are looked at.
     """
-    near = entities.select("text_hash", F.explode("near").alias("x")).select("text_hash", "x.*")
-    pairs = near.select("text_hash", "entity", F.explode("terms").alias("term")).distinct()
-    pairs = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_contexts)
-    held = near.select("text_hash", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    held = entities.select("text_hash", F.explode("entities").alias("entity")).distinct()
+    common = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
+    common = materialize(common, "common")
+    texts = held.join(common, "entity").groupBy("text_hash").agg(F.collect_list("entity").alias("entities"))
+    both = texts.join(entities.select("text_hash", "terms").dropDuplicates(["text_hash"]), "text_hash").select("entities", "terms")
+    pairs = both.mapInArrow(_together, "entity string, term string, n long").groupBy("entity", "term").agg(F.sum("n").alias("together"))
+    pairs = pairs.where(F.col("together") >= min_contexts)
     total, words = text_counts(docs)
     own = F.log(total / F.col("n_entity"))
     shared = F.log(total * F.col("together") / (F.col("n_entity") * F.col("n_term")))
-    return pairs.join(held, "entity").join(words, "term").where(own > 0).select("entity", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= min_disclosure)
+    return pairs.join(common, "entity").join(words, "term").where(own > 0).select("entity", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= min_disclosure)
 
 
 def _sanitised(batches: Iterator[pa.RecordBatch], remove_at: float) -> Iterator[pa.RecordBatch]:
@@ -185,9 +200,9 @@ def sanitise(docs: DataFrame, min_contexts: int = 5, generalise_at: float = 0.8,
     apart by their text. Other columns are not read.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    entities = materialize(docs.mapInArrow(_entities, f"doc_id long, text_hash long, near {_NEAR}"), "entities")
+    entities = materialize(docs.mapInArrow(_entities, "doc_id long, text_hash long, entities array<string>, terms array<string>"), "entities")
     telling = revealing_terms(entities, docs, min_contexts, generalise_at)
-    held = entities.select("doc_id", "text_hash", F.explode(F.array_distinct("near.entity")).alias("entity"))
+    held = entities.select("doc_id", "text_hash", F.explode("entities").alias("entity"))
     told = held.join(telling, "entity").groupBy("doc_id", "text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
     told = told.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("term", "disclosure")).alias("told"))
     both = docs.join(told, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left")

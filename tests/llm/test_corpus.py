@@ -90,6 +90,16 @@ def test_revealing_words_count_once_per_text(spark):
     assert all("write to" in r.text for r in got)
 
 
+def test_revealing_words_far_from_the_address(spark):
+    # Made-up addresses and names.
+    rng = random.Random(2)
+    letters = [f"Dear Zorro,\n{' '.join(rng.choices(WORDS, k=200))}\namy@example.org" for _ in range(8)]
+    rows = list(enumerate(letters + [f"Dear all, {' '.join(rng.choices(WORDS, k=20))}" for _ in range(300)]))
+    got = {r.doc_id: r.text for r in private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].startswith("Dear ,") and got[i].endswith("[email]") for i in range(8))
+    assert all(got[i] == t for i, t in rows[8:])
+
+
 def test_mix(docs, empty, rows):
     got = mixing.mix_sources(docs, block_words=8).collect()
     assert len(got) == len(rows)
