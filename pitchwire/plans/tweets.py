@@ -15,7 +15,7 @@ from pitchwire.functions.taglists import format_team_tags, parse_tag_list, team_
 from pitchwire.operators import filters
 from pitchwire.operators.fanout import spread
 from pitchwire.operators.labels import label_tweets
-from pitchwire.operators.running import dense_ids
+from pitchwire.operators.running import number_rows
 from pitchwire.operators.windows import assign_windows
 from pitchwire.plans import sqlparts as S
 from pitchwire.schema import RAW_TOPIC, TWEET_FIELDS
@@ -183,8 +183,7 @@ def publish_raw_tweets(spark: SparkSession, tables_dir: str, servers: str | None
 def numbered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dense id from 1 in arrival order and one load time per run."""
     t = _tweets(spark, tables_dir).select("row_no")
-    # A bare column scan is cheap to repeat, so it is not materialized.
-    return dense_ids(t, ["row_no"], materialize=False).select("row_no", "id", F.current_timestamp().alias("loaded_at"))
+    return number_rows(t, ["row_no"]).select("row_no", "id", F.current_timestamp().alias("loaded_at"))
 
 
 def duplicate_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:

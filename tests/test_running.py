@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pitchwire.operators.running import dense_ids, running_aggregate
+from pitchwire.operators.running import bucket_of, number_rows, quantile_cuts, running_aggregate
 
 
 def test_running_sum_and_max_many_buckets(spark):
@@ -32,24 +32,40 @@ def test_exclusive_max_and_dense_ids(spark):
     df = spark.createDataFrame([(5, 3), (1, 10), (3, None), (9, 1)], "k long, m long")
     ex = {r.k: r.before for r in running_aggregate(df, ["k"], {"before": (F.col("m"), "max")}, inclusive=False, rows_per_bucket=1).collect()}
     assert ex == {1: None, 3: 10, 5: 10, 9: 10}
-    ids = {r.k: r.id for r in dense_ids(df, ["k"], rows_per_bucket=1).collect()}
+    ids = {r.k: r.id for r in number_rows(df, ["k"]).collect()}
     assert ids == {1: 1, 3: 2, 5: 3, 9: 4}
 
 
 def test_no_single_task_window_over_rows(spark):
     df = spark.range(100).withColumn("v", F.lit(1))
-    plan = running_aggregate(df, ["id"], {"s": (F.col("v"), "sum")})._jdf.queryExecution().executedPlan().toString()
+    plan = running_aggregate(df, ["id"], {"s": (F.col("v"), "sum")}, rows_per_bucket=10)._jdf.queryExecution().executedPlan().toString()
     # The only window without partitioning runs over bucket totals.
     assert "Window" in plan and "_pw_bucket" in plan
 
 
-def test_running_sum_per_group(spark):
-    rows = [(g, k, 1) for g in ("a", "b") for k in range(0, 300, 3 if g == "a" else 7)]
-    df = spark.createDataFrame(rows, "g string, k long, v long")
-    out = running_aggregate(df, ["k"], {"n": (F.col("v"), "sum")}, rows_per_bucket=10, partition_by=("g",)).collect()
-    for g in ("a", "b"):
-        got = sorted((r.k, r.n) for r in out if r.g == g)
-        assert [n for _, n in got] == list(range(1, len(got) + 1))
+def test_busy_stretches_are_cut_by_row_count(spark):
+    # Nine rows in ten lie in a ten-thousandth of the keys' range.
+    rnd = random.Random(3)
+    keys = [500_000 + rnd.randrange(1000) for _ in range(9000)] + [rnd.randrange(10_000_000) for _ in range(1000)]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    cuts = quantile_cuts(df, "k", rows_per_bucket=200)
+    sizes = [r["count"] for r in df.groupBy(bucket_of("k", cuts)).count().collect()]
+    assert len(sizes) >= 45 and max(sizes) < 300
+    got = {r.k: r.b for r in df.select("k", bucket_of("k", cuts).alias("b")).collect()}
+    assert all(b == sum(c < k for c in cuts) for k, b in got.items())
+
+
+def test_numbers_per_group_of_any_type_and_size(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["hot"] * 6 + ["b", "é", None]), rnd.choice(["x", "yy", None, "z"]), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, k string, i long").repartition(5)
+    got = sorted((r.i, r.n) for r in number_rows(df, ["k", "i"], "n", start=0, within=("g",)).collect())
+    seen, want = {}, []
+    for g, k, i in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[2])):
+        want.append((i, seen.setdefault(g, 0)))
+        seen[g] += 1
+    assert got == sorted(want)
+    assert number_rows(df.where("false"), ["k"], within=("g",)).count() == 0
 
 
 def test_first_n_with_ties_and_nulls(spark):
