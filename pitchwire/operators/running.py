@@ -121,10 +121,13 @@ def running_aggregate(
     return out.drop(*drop)
 
 
-def number_rows(df: DataFrame, order_by: list[str], name: str = "id", start: int = 1, within: tuple[str, ...] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, order_by: list[str], name: str = "id", start: int = 1, within: tuple[str, ...] = (), size: str | None = None
+) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order, with no gaps,
     anew for each group of the ``within`` columns. NULL is a group of its own
-    and sorts first; keys may be of any type.
+    and sorts first; keys may be of any type. ``size`` names a column for the
+    number of rows in the group.
 
     Spark's range partitioner cuts the rows by sampled quantiles of all the
     keys, so a group with most of the rows is spread over many tasks, and one
@@ -145,9 +148,11 @@ def number_rows(df: DataFrame, order_by: list[str], name: str = "id", start: int
     # The number that a group's first row of the part has, less its place.
     shift = F.coalesce(F.sum("_pw_rows").over(earlier), F.lit(0)) + F.lit(start) - F.col("_pw_first")
     groups = [_BUCKET, *within]
-    parts = parts.select(*[F.col(c).alias(f"_pw_of_{c}") for c in groups], shift.alias("_pw_shift"))
+    total = F.sum("_pw_rows").over(Window.partitionBy(*within))
+    parts = parts.select(*[F.col(c).alias(f"_pw_of_{c}") for c in groups], shift.alias("_pw_shift"), total.alias("_pw_total"))
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_pw_of_{c}")) for c in groups])
-    return placed.join(parts, same).select(*df.columns, (F.col(_AT) + F.col("_pw_shift")).alias(name))
+    sizes = [F.col("_pw_total").alias(size)] if size else []
+    return placed.join(parts, same).select(*df.columns, (F.col(_AT) + F.col("_pw_shift")).alias(name), *sizes)
 
 
 def with_audit_columns(df: DataFrame, order_by: list[str], start: int = 1, insert_time: bool = True) -> DataFrame:

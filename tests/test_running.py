@@ -59,12 +59,14 @@ def test_numbers_per_group_of_any_type_and_size(spark):
     rnd = random.Random(4)
     rows = [(rnd.choice(["hot"] * 6 + ["b", "é", None]), rnd.choice(["x", "yy", None, "z"]), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, k string, i long").repartition(5)
-    got = sorted((r.i, r.n) for r in number_rows(df, ["k", "i"], "n", start=0, within=("g",)).collect())
+    numbered = number_rows(df, ["k", "i"], "n", start=0, within=("g",), size="of").collect()
+    got = sorted((r.i, r.n) for r in numbered)
     seen, want = {}, []
     for g, k, i in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[2])):
         want.append((i, seen.setdefault(g, 0)))
         seen[g] += 1
     assert got == sorted(want)
+    assert all(r.of == seen[r.g] for r in numbered)
     assert number_rows(df.where("false"), ["k"], within=("g",)).count() == 0
 
 
