@@ -35,11 +35,12 @@ from pitchwire.session import materialize
 
 UNKNOWN_LANG = "und"
 # Bytes of text that are counted at a time, which bounds a task's memory.
-PORTION_BYTES = 1 << 25
+PORTION_BYTES = 1 << 23
+# Phrases that are handed to Spark at a time.
+BATCH_ROWS = 1 << 16
 
 _BREAK = re.compile(rb"[.,;:!?\n-\r]+")
-_COUNTS = "lang string, size int, phrase string, n long, place long, proposed boolean"
-_TYPES = {"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "n": pa.int64(), "place": pa.int64(), "proposed": pa.bool_()}
+_COUNTS = "lang string, size int, phrase string, n long"
 
 
 @dataclass
@@ -54,28 +55,21 @@ def _marked(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _batch(lang: str, size: int, phrases: pa.Array, n, place, proposed) -> pa.RecordBatch:
-    rows = len(phrases)
-    columns = [[lang] * rows, [size] * rows, phrases, n, place, proposed]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.values(), strict=True)], list(_TYPES))
-
-
-def _count_portion(lang: str, texts: list[bytes], proposed: Proposed, longest: int, bit_count: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in some texts of one language, without those
-    that an earlier pass has counted."""
-    ids: dict[bytes, int] = defaultdict(count().__next__)
-    # Between pieces, and so between texts, stands a word that no text has.
-    ids[b"."]
-    words = _BREAK.sub(b" . ", b" . ".join(texts)).split()
-    at = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-    del words
-    vocabulary = pa.array(list(ids), pa.binary()).cast(pa.string())
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, ids), np.uint64, len(ids)) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
-    n, parts = np.bincount(at, minlength=len(ids)), np.arange(len(ids))[:, None]
-    first_pass = proposed.before is None
-    if first_pass:
-        yield _batch(lang, 0, pa.array([""]), n[1:].sum(keepdims=True), [0], [True])
-    counted = np.full(len(ids), not first_pass)
+def _word_hashes(words, lang: str) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of the two phrases one word shorter."""
+    return mix64(left * np.uint64(3) + right)
+
+
+def _count_portion(at: np.ndarray, hashes: np.ndarray, proposed: Proposed, longest: int, bit_count: int) -> Iterator[tuple]:
+    """Counts of the phrases in a row of words, without those that an earlier
+    pass has counted: the words of each phrase, its place in the bitmap, and
+    how often it occurs. Word 0 is a break."""
+    n, parts = np.bincount(at, minlength=len(hashes)), np.arange(len(hashes), dtype=np.int32)[:, None]
+    counted = np.full(len(hashes), proposed.before is not None)
     # ``at`` holds which phrase of this size starts at each word, if any.
     for size in range(1, longest + 1):
         place = (hashes % np.uint64(bit_count)).astype(np.int64)
@@ -83,24 +77,20 @@ def _count_portion(lang: str, texts: list[bytes], proposed: Proposed, longest: i
         new = ~counted
         if size == 1:
             now[0] = new[0] = False
-        new = np.flatnonzero(new)
-        phrases = vocabulary.take(pa.array(parts[new, 0]))
-        for k in range(1, size):
-            phrases = pc.binary_join_element_wise(phrases, vocabulary.take(pa.array(parts[new, k])), " ")
-        yield _batch(lang, size, phrases, n[new], place[new], now[new])
+        yield parts[new], place[new], n[new]
         if size == longest or not len(now):
             return
         # Neighbours that share all but their ends make a phrase one longer. It
         # counts if both are proposed, and has been counted if they both were
         # proposed, after being counted themselves, before.
-        then = np.zeros(len(place), bool) if first_pass else counted & _marked(proposed.before, place)
+        then = np.zeros(len(place), bool) if proposed.before is None else counted & _marked(proposed.before, place)
         here = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0) & now[at[:-1]] & now[at[1:]])
-        pairs, which, n = np.unique(at[here] * len(now) + at[here + 1], return_inverse=True, return_counts=True)
+        pairs, which, n = np.unique(at[here].astype(np.int64) * len(now) + at[here + 1], return_inverse=True, return_counts=True)
         left, right = np.divmod(pairs, len(now))
-        at = np.full(len(at) - 1, -1)
+        at = np.full(max(len(at) - 1, 0), -1, np.int32)
         at[here] = which
         parts = np.hstack((parts[left], parts[right, -1:]))
-        hashes = mix64(hashes[left] * np.uint64(3) + hashes[right])
+        hashes = _joined(hashes[left], hashes[right])
         counted = then[left] & then[right]
 
 
@@ -116,37 +106,75 @@ def _stretches(text: bytes) -> Iterator[bytes]:
     yield text[at:]
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch], proposed: Broadcast, longest: int, bit_count: int) -> Iterator[pa.RecordBatch]:
-    waiting, size = defaultdict(list), 0
-
-    def count_waiting():
-        for lang in list(waiting):
-            yield from _count_portion(lang, waiting.pop(lang), proposed.value, longest, bit_count)
-
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """The texts of each language as numbered words, a bounded number at a
+    time: the language, its words by number, and the numbers in order."""
+    size, waiting = 0, {}
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+            if lang not in waiting:
+                # Between pieces, and so between texts, stands a word that no
+                # text has.
+                waiting[lang] = defaultdict(count().__next__), []
+                waiting[lang][0][b"."]
+            ids, rows = waiting[lang]
             # Lower-casing bytes changes A-Z only.
             for stretch in _stretches(text.as_py().lower()):
-                waiting[lang].append(stretch)
+                words = _BREAK.sub(b" . ", stretch).split()
+                words.append(b".")
+                rows.append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
                 size += len(stretch)
-                if size > PORTION_BYTES:
-                    yield from count_waiting()
-                    size = 0
-    yield from count_waiting()
-
-
-def _count_phrases(texts: DataFrame, proposed: Proposed, longest: int, bit_count: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(proposed)
-    counts = texts.mapInArrow(lambda batches: _count_texts(batches, shared, longest, bit_count), _COUNTS)
-    same = [F.first(c).alias(c) for c in ("place", "proposed")]
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), *same)
-
-
-def _mark(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """A copy of the bitmap with these phrases' bits set too. At most the
-    bitmap itself comes to the driver, in words of 64 bits."""
+            if size > PORTION_BYTES:
+                yield from ((x, list(ids), np.concatenate(rows)) for x, (ids, rows) in waiting.items())
+                size, waiting = 0, {}
+    yield from ((x, list(ids), np.concatenate(rows)) for x, (ids, rows) in waiting.items())
+
+
+def _sample_counts(batches: Iterator[pa.RecordBatch], longest: int, bit_count: int) -> Iterator[pa.RecordBatch]:
+    for lang, words, at in _portions(batches):
+        for _, place, n in _count_portion(at, _word_hashes(words, lang), Proposed(), longest, bit_count):
+            for lo in range(0, len(n), BATCH_ROWS):
+                some = slice(lo, lo + BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(place[some]), pa.array(n[some], pa.int64())], ["place", "n"])
+
+
+def _full_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast, longest: int, bit_count: int) -> Iterator[pa.RecordBatch]:
+    def batch(lang, size, phrases, n):
+        columns = [pa.array([lang] * len(n), pa.string()), pa.array([size] * len(n), pa.int32()), phrases, pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+
+    proposed = shared.value
+    for lang, words, at in _portions(batches):
+        if proposed.before is None:
+            yield batch(lang, 0, pa.array([""]), [np.count_nonzero(at)])
+        vocabulary = pa.array(words, pa.binary()).cast(pa.string())
+        for parts, _, n in _count_portion(at, _word_hashes(words, lang), proposed, longest, bit_count):
+            for lo in range(0, len(n), BATCH_ROWS):
+                some = parts[lo : lo + BATCH_ROWS]
+                phrases = vocabulary.take(pa.array(some[:, 0]))
+                for k in range(1, some.shape[1]):
+                    phrases = pc.binary_join_element_wise(phrases, vocabulary.take(pa.array(some[:, k])), " ")
+                yield batch(lang, some.shape[1], phrases, n[lo : lo + BATCH_ROWS])
+
+
+def _missed(batches: Iterator[pa.RecordBatch], shared: Broadcast, bit_count: int) -> Iterator[pa.RecordBatch]:
+    """Places in the bitmap of those phrases that it does not hold."""
+    for batch in batches:
+        places = [0]
+        for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True):
+            hashes = _word_hashes(phrase.encode().split(b" "), lang)
+            while len(hashes) > 1:
+                hashes = _joined(hashes[:-1], hashes[1:])
+            places.append(int(hashes[0] % np.uint64(bit_count)))
+        place = np.array(places[1:], np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(place[~_marked(shared.value.now, place)])], ["place"])
+
+
+def _mark(bits: np.ndarray, places: DataFrame) -> np.ndarray:
+    """A copy of the bitmap with these places set too. At most the bitmap
+    itself comes to the driver, in words of 64 bits."""
     word, bit = F.shiftright("place", 6), F.expr("shiftleft(1L, cast(place & 63 AS int))")
-    marks = phrases.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = places.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = bits.copy()
     out.view("<i8")[marks["word"].to_numpy()] |= marks["bits"].to_numpy()
     return out
@@ -176,18 +204,22 @@ def count_frequent_phrases(
     """
     texts = docs.where(F.col("text").isNotNull())
     texts = texts.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    extendable = F.col("size").between(1, longest - 1)
-    sample = _count_phrases(texts.sample(sample_share, seed=17), Proposed(), longest - 1, bit_count)
-    proposed = Proposed(_mark(np.zeros(bit_count // 8, np.uint8), sample.where(extendable & (F.col("n") >= sample_count))))
-    found = None
+    context = docs.sparkSession.sparkContext
+    # The sample need not tell phrases apart that share a place.
+    sample = texts.sample(sample_share, seed=17).mapInArrow(lambda x: _sample_counts(x, longest - 1, bit_count), "place long, n long")
+    often = sample.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= sample_count)
+    proposed, found = Proposed(_mark(np.zeros(bit_count // 8, np.uint8), often)), None
     while True:
-        counts = _count_phrases(texts, proposed, longest, bit_count)
+        shared = context.broadcast(proposed)
+        counts = texts.mapInArrow(lambda x, shared=shared: _full_counts(x, shared, longest, bit_count), _COUNTS)
+        counts = counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
         frequent = materialize(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrases")
         found = frequent if found is None else found.unionByName(frequent)
-        missed = frequent.where(extendable & ~F.col("proposed"))
-        if missed.isEmpty():
-            return found.select("lang", "size", "phrase", "n")
-        proposed = Proposed(_mark(proposed.now, missed), proposed.now)
+        extendable = frequent.where(F.col("size").between(1, longest - 1)).select("lang", "phrase")
+        now = _mark(proposed.now, extendable.mapInArrow(lambda x, shared=shared: _missed(x, shared, bit_count), "place long"))
+        if np.array_equal(now, proposed.now):
+            return found
+        proposed = Proposed(now, proposed.now)
 
 
 def score_collocations(counts: DataFrame, absorbed_percent: int = 50) -> DataFrame:
