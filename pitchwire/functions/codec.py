@@ -15,13 +15,14 @@ from pyspark.sql import types as T
 
 from pitchwire.schema import TWEET_FIELDS
 
-_CORRUPT = "_corrupt_record"
-# The value is parsed inside an object of its own, ``{"v": ..., "end": 0}``: if
-# anything follows the value's first JSON value, ``end`` is not reached.
-_WRAP_SCHEMA = T.StructType(
-    [T.StructField("v", T.StructType([T.StructField(f, T.StringType()) for f in TWEET_FIELDS])), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())]
-)
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+# The value is parsed as the first item of an array, ``[value, {"seal": hash}]``.
+# It is one JSON object exactly if the second item is its own hash: a value
+# that is cut off, or that closes the array or adds items, cannot hold it.
+_SEALED = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*TWEET_FIELDS, "seal")]))
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Stands before numbers turned into strings, so that those inside a nested value
+# can be told apart. It is no character, and no text may hold it.
+_MARK = "\uffff"
 
 # JSON tokens: a string, a number (with the colon, if it stands before one, as
 # no key may), the word NaN, a run of other characters, or any character.
@@ -40,34 +41,46 @@ def value_text(value: Column | str = "value") -> Column:
 
 
 def plain_json(text: Column) -> Column:
-    """JSON text with every bare number as a string of its exact text, so a
-    parser into string fields keeps ``10000000.0`` as written, and with null
-    for the bare word ``NaN``."""
+    """JSON text with every bare number as a marked string of its exact text,
+    so a parser into string fields keeps ``10000000.0`` as written, and with
+    null for the bare word ``NaN``."""
     tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0)
     is_number = lambda t: t.rlike("^-?[0-9]") & ~t.endswith(":")
-    plain = F.transform(tokens, lambda t: F.when(is_number(t), F.concat(F.lit('"'), t, F.lit('"'))).when(t == "NaN", F.lit("null")).otherwise(t))
+    plain = F.transform(tokens, lambda t: F.when(is_number(t), F.concat(F.lit(f'"{_MARK}'), t, F.lit('"'))).when(t == "NaN", F.lit("null")).otherwise(t))
     return F.array_join(plain, "")
 
 
+def _seal(value: Column | str) -> Column:
+    return F.xxhash64(_col(value)).cast("string")
+
+
+def _sealed_json(value: Column | str) -> Column:
+    return F.concat(F.lit("["), plain_json(_col(value).cast("string")), F.lit(',{"seal":"'), _seal(value), F.lit('"}]'))
+
+
 def parse_value(value: Column | str = "value") -> Column:
     """The raw parse of a binary value; read it with
     :func:`fields_from_parse` and :func:`is_one_object`."""
-    text = F.concat(F.lit('{"v":'), plain_json(_col(value).cast("string")), F.lit(',"end":0}'))
-    return F.from_json(text, _WRAP_SCHEMA, _OPTIONS)
+    return F.from_json(_sealed_json(value), _SEALED, _OPTIONS)
 
 
 def is_one_object(value: Column | str, parsed: Column | str) -> Column:
     """Whether a value is valid UTF-8 that holds exactly one JSON object."""
     parsed = _col(parsed)
-    whole = parsed["v"].isNotNull() & (parsed["end"] == 0) & parsed[_CORRUPT].isNull()
+    whole = F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["seal"] == _seal(value))
     return F.coalesce(F.is_valid_utf8(_col(value).cast("string")) & whole, F.lit(False))
 
 
+def _unmarked(text: Column) -> Column:
+    """A field as JSON text: a number, or a nested value with its numbers."""
+    return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}([-+.0-9eE]++)"?', "$1")).otherwise(text)
+
+
 def fields_from_parse(value: Column | str, parsed: Column | str) -> list[Column]:
     """The 13 decoded tweet fields from a value and its :func:`parse_value`;
     all NULL unless the value is one JSON object."""
     good = is_one_object(value, parsed)
-    return [F.when(good, _col(parsed)["v"][f]).alias(f) for f in TWEET_FIELDS]
+    return [F.when(good, _unmarked(F.get(_col(parsed), 0)[f])).alias(f) for f in TWEET_FIELDS]
 
 
 def decode_fields(value: Column | str = "value") -> Column:
@@ -87,12 +100,13 @@ def reject_reason(value: Column | str = "value") -> Column:
     value). Exactly the values that decode have no reason.
     """
     v = _col(value)
-    raw = v.cast("string")
-    kind = F.schema_of_variant(F.try_parse_json(plain_json(raw)))
+    # Only values that are not one object are parsed again, to see whether they
+    # are JSON at all.
+    item = F.try_variant_get(F.try_parse_json(_sealed_json(value)), "$[1].seal", "string")
     return (
         F.when(v.isNull() | (F.length(v) == 0), F.lit("empty"))
-        .when(~F.is_valid_utf8(raw), F.lit("not_utf8"))
-        .when(~is_one_object(value, parse_value(value)), F.when(~kind.startswith("OBJECT"), F.lit("not_object")).otherwise(F.lit("not_json")))
+        .when(~F.is_valid_utf8(v.cast("string")), F.lit("not_utf8"))
+        .when(~is_one_object(value, parse_value(value)), F.when(item == _seal(value), F.lit("not_object")).otherwise(F.lit("not_json")))
     )
 
 
