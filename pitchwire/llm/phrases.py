@@ -40,7 +40,7 @@ PORTION_BYTES = 1 << 23
 BATCH_ROWS = 1 << 16
 
 _BREAK = re.compile(rb"[.,;:!?\n-\r]+")
-_COUNTS = "lang string, size int, phrase string, n long"
+_COUNTS = "lang string, phrase string, n long"
 
 
 @dataclass
@@ -139,14 +139,14 @@ def _sample_counts(batches: Iterator[pa.RecordBatch], longest: int, bit_count: i
 
 
 def _full_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast, longest: int, bit_count: int) -> Iterator[pa.RecordBatch]:
-    def batch(lang, size, phrases, n):
-        columns = [pa.array([lang] * len(n), pa.string()), pa.array([size] * len(n), pa.int32()), phrases, pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+    def batch(lang, phrases, n):
+        columns = [pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     proposed = shared.value
     for lang, words, at in _portions(batches):
         if proposed.before is None:
-            yield batch(lang, 0, pa.array([""]), [np.count_nonzero(at)])
+            yield batch(lang, pa.array([""]), [np.count_nonzero(at)])
         vocabulary = pa.array(words, pa.binary()).cast(pa.string())
         for parts, _, n in _count_portion(at, _word_hashes(words, lang), proposed, longest, bit_count):
             for lo in range(0, len(n), BATCH_ROWS):
@@ -154,7 +154,7 @@ def _full_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast, longest:
                 phrases = vocabulary.take(pa.array(some[:, 0]))
                 for k in range(1, some.shape[1]):
                     phrases = pc.binary_join_element_wise(phrases, vocabulary.take(pa.array(some[:, k])), " ")
-                yield batch(lang, some.shape[1], phrases, n[lo : lo + BATCH_ROWS])
+                yield batch(lang, phrases, n[lo : lo + BATCH_ROWS])
 
 
 def _missed(batches: Iterator[pa.RecordBatch], shared: Broadcast, bit_count: int) -> Iterator[pa.RecordBatch]:
@@ -185,7 +185,7 @@ def count_frequent_phrases(
     min_count: int = 10,
     longest: int = 3,
     sample_share: float = 0.1,
-    sample_count: int = 2,
+    sample_count: int = 10,
     bit_count: int = 1 << 27,
 ) -> DataFrame:
     """``lang, size, phrase, n``: every phrase of up to ``longest`` words that
@@ -212,7 +212,8 @@ def count_frequent_phrases(
     while True:
         shared = context.broadcast(proposed)
         counts = texts.mapInArrow(lambda x, shared=shared: _full_counts(x, shared, longest, bit_count), _COUNTS)
-        counts = counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+        size = F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0)
+        counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", size.alias("size"), "phrase", "n")
         frequent = materialize(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrases")
         found = frequent if found is None else found.unionByName(frequent)
         extendable = frequent.where(F.col("size").between(1, longest - 1)).select("lang", "phrase")

@@ -63,6 +63,20 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, which every file system does in one step."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def materialize(df, label: str):
     """Write a frame once as Parquet under the shared checkpoint folder and
     read it back: later stages reuse it (with column pruning) instead of

@@ -30,16 +30,6 @@ def folder_tables(root: str) -> Store:
     return lambda df, table, batch_id: write_batch(df, f"{root.rstrip('/')}/{table}", batch_id)
 
 
-def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the table with a complete-mode micro-batch's full result.
-
-    Only the current snapshot is kept, so storage does not grow with the
-    number of micro-batches; a replayed batch writes the same rows again.
-    ``batch_id`` is stored with the rows.
-    """
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
-
-
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -5,7 +5,7 @@ there and stop, or a processing-time trigger to keep running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +17,8 @@ from pitchwire.plans.cities import running_counts
 from pitchwire.plans.topic import ROUTES, decode_routed_messages
 from pitchwire.plans.windows import verified_activity
 from pitchwire.schema import TWEET_FIELDS, WINDOW_TOPIC
-from pitchwire.session import path_exists
-from pitchwire.sinks.tables import Store, folder_tables, write_batch, write_snapshot
+from pitchwire.sinks.published import write_snapshot
+from pitchwire.sinks.tables import Store, folder_tables, write_batch
 from pitchwire.sinks.topic import Send, as_messages
 from pitchwire.sources.csv_export import split_records, tweet_rows
 from pitchwire.sources.topic import archive_rows, decode_messages
@@ -38,6 +38,32 @@ def _start(
     return w.start()
 
 
+def tweets_of(records: DataFrame) -> DataFrame:
+    """Topic records as tweets; rows of a decoded log are tweets already."""
+    if "value" not in records.columns:
+        return records
+    return decode_messages(spread(records, "partition", "offset"))
+
+
+def start_decoded_log(records: DataFrame, log: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Decode a topic once, into a log that any number of queries can stream
+    from with :func:`read_decoded_log`, each with a checkpoint of its own.
+
+    Spark's file sink keeps a list of the files that count, and its file
+    source follows that list, so a repeated micro-batch is in the log once.
+    """
+    stream = decode_messages(records).writeStream.format("parquet").outputMode("append")
+    stream = stream.option("path", log).option("checkpointLocation", checkpoint)
+    return stream.trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
+def read_decoded_log(spark: SparkSession, log: str) -> DataFrame:
+    """The decoded log as a stream of tweets."""
+    fields = ", ".join(f"`{f}` string" for f in TWEET_FIELDS)
+    schema = f"partition int, offset long, broker_time timestamp, {fields}, event_time timestamp"
+    return spark.readStream.schema(schema).parquet(log)
+
+
 def window_count_stream(records: DataFrame, mode: str = "complete", watermark: str = WATERMARK) -> DataFrame:
     """Verified tweets per 10-second window over a record stream.
 
@@ -47,7 +73,7 @@ def window_count_stream(records: DataFrame, mode: str = "complete", watermark: s
     ``update`` emits the windows that changed. Ordering is left to the sink:
     a global sort per micro-batch is only paid where messages are sent.
     """
-    return verified_activity(decode_messages(records), watermark=watermark)
+    return verified_activity(tweets_of(records), watermark=watermark)
 
 
 def start_window_counts(
@@ -112,22 +138,20 @@ def start_running_city_counts(records: DataFrame, out: str, totals: str, checkpo
     """Per labelled record, both cities' counts so far across micro-batches.
 
     Inside a batch the counts run in (broker time, partition, offset) order;
-    the totals of earlier batches come from a small table keyed by batch id,
-    written with the batch, so a replayed batch neither counts twice nor
-    loses its predecessors.
+    every batch stores the totals up to its end, and the next one starts from
+    those alone. They are kept by batch id, so a replayed batch neither counts
+    twice nor loses its predecessors.
     """
     spark = records.sparkSession
 
     def batch(raw: DataFrame, batch_id: int) -> None:
-        labelled = decode_messages(spread(raw, "partition", "offset")).select(
+        labelled = tweets_of(raw).select(
             "partition", "offset", "broker_time", L.city_of("user_location").alias("city")
         )
         df = labelled.where(F.col("city").isNotNull())
-        prior_d, prior_m = 0, 0
-        if path_exists(spark, totals):
-            earlier = spark.read.parquet(totals).where(F.col("batch_id") < batch_id)
-            row = earlier.agg(F.sum("delhi").alias("d"), F.sum("mumbai").alias("m")).first()
-            prior_d, prior_m = int(row.d or 0), int(row.m or 0)
+        # Batch ids have no gaps.
+        earlier = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}").first() if batch_id else None
+        prior_d, prior_m = (earlier.delhi, earlier.mumbai) if earlier else (0, 0)
         # One micro-batch: cached rather than written out for the three reads.
         df = df.persist()
         try:
@@ -141,8 +165,8 @@ def start_running_city_counts(records: DataFrame, out: str, totals: str, checkpo
             )
             write_batch(counted, out, batch_id)
             mine = df.agg(
-                F.sum(F.when(F.col("city") == "Delhi", 1).otherwise(0)).cast("long").alias("delhi"),
-                F.sum(F.when(F.col("city") == "Mumbai", 1).otherwise(0)).cast("long").alias("mumbai"),
+                (F.count_if(F.col("city") == "Delhi") + F.lit(prior_d)).alias("delhi"),
+                (F.count_if(F.col("city") == "Mumbai") + F.lit(prior_m)).alias("mumbai"),
             )
             write_batch(mine, totals, batch_id)
         finally:
@@ -167,8 +191,7 @@ def start_result_tables(
     keep, quarantine = store or folder_tables(out_root), folder_tables(out_root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(spread(df, "partition", "offset"))
-        outcomes = R.table_outcomes(decoded, keep=("partition", "offset"), tables=tables).persist()
+        outcomes = R.table_outcomes(tweets_of(df), keep=("partition", "offset"), tables=tables).persist()
         try:
             for table in tables:
                 mine = outcomes.where(F.col("table_name") == table)
@@ -194,7 +217,7 @@ def start_route(records: DataFrame, topic: str, send: Send, checkpoint: str, tri
     belongs = dict(ROUTES)[topic]
 
     def batch(raw: DataFrame, batch_id: int) -> None:
-        df = decode_messages(spread(raw, "partition", "offset")).where(belongs()).persist()
+        df = tweets_of(raw).where(belongs()).persist()
         try:
             send(as_messages(df.withColumnRenamed("event_time", "timestamp"), topic, (*TWEET_FIELDS, "timestamp")), topic, batch_id)
             if log:
@@ -208,7 +231,8 @@ def start_route(records: DataFrame, topic: str, send: Send, checkpoint: str, tri
 
 def start_all(records: DataFrame, send: Send, checkpoint_root: str, trigger=None, log: str | None = None) -> list[StreamingQuery]:
     """The streaming job: three routed topics and the windowed-count topic,
-    each a query with a checkpoint of its own. ``log`` is the root of the
+    each a query with a checkpoint of its own. ``records`` may be the topic,
+    which each query then decodes, or a decoded log of it. ``log`` is the root of the
     routing logs, one per topic (see :func:`start_route`). Wait for them with
     :func:`run_together`."""
     routes = [start_route(records, t, send, f"{checkpoint_root}/{t}", trigger, log and f"{log}/{t}") for t, _ in ROUTES]

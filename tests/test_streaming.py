@@ -16,10 +16,11 @@ from pitchwire.plans.cities import city_counts
 from pitchwire.plans.windows import verified_activity
 from pitchwire.schema import TOPIC_RECORD_SCHEMA
 from pitchwire.sinks.jdbc import jdbc_tables, read_back
+from pitchwire.sinks.published import merge_rows, published, read_history, read_snapshot, write_snapshot
 from pitchwire.sinks.topic import folder_topics
 from pitchwire.sources.csv_export import read_export_folder, split_records, tweet_rows
 from pitchwire.sources.topic import decode_messages, read_topic_folder
-from pitchwire.streaming import jobs
+from pitchwire.streaming import control, jobs
 from tests import bruteforce as B
 
 T0 = dt.datetime(2022, 4, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -220,7 +221,7 @@ def test_file_stream_equals_batch(spark, odd):
 
     assert sorted(map(key, got.collect())) == sorted(map(key, exp.collect()))
     # One file per micro-batch: the snapshot comes from the last of them.
-    assert {r.batch_id for r in spark.read.parquet(f"{work}/out").select("batch_id").distinct().collect()} == {len(files) - 1}
+    assert {r.batch_id for r in read_snapshot(spark, f"{work}/out").select("batch_id").distinct().collect()} == {len(files) - 1}
 
 
 def test_window_counts_on_static_frame_match_windowing(spark):
@@ -299,3 +300,65 @@ def test_database_tables_store_a_replayed_batch_once(spark, odd):
         got = read_back(spark, f"jdbc:derby:{work}/db", table)
         assert Counter(map(tuple, got.select(*exp.columns).collect())) == Counter(map(tuple, exp.collect()))
         assert got.where(F.col("timestamp").isNull()).count() == 0
+
+
+def test_stopped_job_has_input_left_and_state_survives(spark, odd):
+    folder, work = _tmp(), _tmp()
+    _split_topic(spark, odd, folder, 6, range(6))
+    query = jobs.start_window_counts(_stream(spark, folder), f"{work}/out", f"{work}/cp", trigger={"processingTime": "0 seconds"})
+    control.stop_after(spark, query, 1)
+    finished = len([n for n in os.listdir(f"{work}/cp/commits") if n.isdigit()])
+    assert not query.isActive and 2 <= finished < 6
+    before = read_snapshot(spark, f"{work}/out").agg(F.sum("count")).first()[0]
+    jobs.start_window_counts(_stream(spark, folder), f"{work}/out", f"{work}/cp").awaitTermination()
+    key = lambda r: (r.start_time, r.end_time, r["count"])
+    last = sorted(map(key, streams.latest_snapshot(spark, f"{work}/out").collect()))
+    assert last == sorted(map(key, verified_activity(decode_messages(spark.read.parquet(f"{odd}/ingest_messages.parquet"))).collect()))
+    assert 0 < before < sum(n for *_, n in last)
+    # The checkpoint holds what the last snapshot shows.
+    assert sorted(map(key, control.stored_window_counts(spark, f"{work}/cp").collect())) == last
+
+
+def test_readers_see_whole_snapshots(spark):
+    work = _tmp()
+    assert read_snapshot(spark, f"{work}/t") is None
+    write_snapshot(spark.range(5), f"{work}/t", 0)
+    first = read_snapshot(spark, f"{work}/t")
+
+    def fail(batches):
+        yield next(batches)
+        raise ValueError("made-up failure")
+
+    with pytest.raises(Exception, match="made-up failure"):
+        write_snapshot(spark.range(100, numPartitions=4).mapInArrow(fail, "id long"), f"{work}/t", 1)
+    assert read_snapshot(spark, f"{work}/t").count() == 5
+    for i in (1, 2):
+        write_snapshot(spark.range(10 * i), f"{work}/t", i)
+        assert first.count() == 5 and read_snapshot(spark, f"{work}/t").count() == 10 * i
+    write_snapshot(spark.range(3), f"{work}/t", 3)
+    assert len(published(spark, f"{work}/t")) == 3 and read_snapshot(spark, f"{work}/t").count() == 3
+
+
+def test_merge_adds_only_new_rows(spark):
+    path = f"{_tmp()}/history"
+    rows = [("a", None, 1.5), (None, "a", 1.5), ("a", None, 1.5), ("", None, None), (None, None, None), ("null", None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    for _ in range(2):
+        merge_rows(df, path)
+        assert Counter(map(tuple, read_history(spark, path).collect())) == Counter(set(rows))
+        assert len(published(spark, path)) == 1
+    merge_rows(spark.createDataFrame([("b", None, 1.0), rows[0]], df.schema), path)
+    assert read_history(spark, path).count() == 6 and len(published(spark, path)) == 2
+
+
+def test_outputs_share_one_decoded_log(spark, odd):
+    folder, work = _tmp(), _tmp()
+    for part in (range(2), range(2, 3)):
+        _split_topic(spark, odd, folder, 3, part)
+        jobs.start_decoded_log(_stream(spark, folder), f"{work}/log", f"{work}/cp/log").awaitTermination()
+        queries = jobs.start_all(jobs.read_decoded_log(spark, f"{work}/log"), folder_topics(f"{work}/topics"), f"{work}/cp", log=f"{work}/routed")
+        jobs.run_together(queries, to_the_end=True)
+    assert len({q.id for q in queries}) == 4
+    exp = streams.stream_tweet_router(spark, odd)
+    got = [spark.read.parquet(f"{work}/routed/{t}").select(*exp.columns) for t in ("VerifiedUserCheck", "GeoLocation", "TeamSpecific")]
+    assert Counter(map(tuple, got[0].union(got[1]).union(got[2]).collect())) == Counter(map(tuple, exp.collect()))
