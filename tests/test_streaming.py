@@ -362,3 +362,20 @@ def test_outputs_share_one_decoded_log(spark, odd):
     exp = streams.stream_tweet_router(spark, odd)
     got = [spark.read.parquet(f"{work}/routed/{t}").select(*exp.columns) for t in ("VerifiedUserCheck", "GeoLocation", "TeamSpecific")]
     assert Counter(map(tuple, got[0].union(got[1]).union(got[2]).collect())) == Counter(map(tuple, exp.collect()))
+
+
+def test_jobs_over_several_batches(spark, odd):
+    key = lambda r: (r.start_time, r.end_time, r["count"], tuple(r.usernames))
+    whole = sorted(map(key, streams.verified_window_counts_stream(spark, odd).collect()))
+    assert sorted(map(key, streams.window_counts_resume(spark, odd).collect())) == whole
+    assert sorted(map(key, streams.latest_window_counts(spark, odd).collect())) == whole
+    messages = streams.window_snapshot_topic(spark, odd).collect()
+    last = max(r.batch_id for r in messages)
+    assert last == 3 and sorted(key(r) for r in messages if r.batch_id == last) == whole
+    assert all(json.loads(r.value)["count"] == r["count"] for r in messages)
+
+
+def test_result_topics_read_back(spark, odd):
+    back = streams.read_result_topics(spark, odd)
+    routed = streams.stream_tweet_router(spark, odd)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, routed.select(*back.columns).collect()))
