@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwire.functions.codec import fields_from_parse, parse_value, value_text
+from pitchwire.functions.codec import fields_from_parse, is_one_object, parse_value, reject_reason, value_text
 from pitchwire.functions.labels import event_time
 from pitchwire.schema import TOPIC_RECORD_SCHEMA
+from pitchwire.session import materialize
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = True, **options) -> DataFrame:
@@ -62,6 +63,18 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     return decoded.withColumn("event_time", event_time("date"))
 
 
+def split_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(tweets, refused)``: the decoded tweets of all records that hold one
+    JSON object, and the other records' ``partition, offset, reason,
+    value_text``. Each value is parsed once and the outcome stored."""
+    parsed = records.select("partition", "offset", "value", parse_value("value").alias("_pw_j"))
+    whole = is_one_object("value", "_pw_j")
+    decoded = parsed.select("partition", "offset", F.when(~whole, F.col("value")).alias("value"), whole.alias("whole"), *fields_from_parse("value", "_pw_j"))
+    decoded = materialize(decoded, "messages")
+    refused = decoded.where("NOT whole").select("partition", "offset", reject_reason("value").alias("reason"), value_text("value").alias("value_text"))
+    return decoded.where("whole").drop("value", "whole"), refused
+
+
 def archive_rows(records: DataFrame) -> DataFrame:
     """Records as text: ``topic, partition, offset, broker_time, value_text``."""
     return records.select(
