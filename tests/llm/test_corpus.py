@@ -254,6 +254,48 @@ def test_leaks(spark, empty):
     assert decontaminate.find_leaks(empty, bench).count() == 0 and decontaminate.find_leaks(table, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("index_items", [20_000, 7])
+def test_altered_benchmark_items_are_found(spark, monkeypatch, index_items):
+    # Made-up items of 14 to 60 words, some words of which are then replaced,
+    # and clean texts of the same words.
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", index_items)
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(300)]
+    common = rng.choices(["of", "the", "to", "in", "a"], k=300)
+    pick = lambda n: [rng.choice(vocabulary if rng.random() < 0.6 else common) for _ in range(n)]
+    items = {i: pick(rng.randint(14, 60)) for i in range(40)}
+    docs, want = [], set()
+    for changes in range(4):
+        for i, words in items.items():
+            words = list(words)
+            for at in rng.sample(range(len(words)), min(changes, len(words) // 5)):
+                words[at] = f"new{rng.randrange(99)}"
+            want.add((len(docs), i))
+            docs.append((len(docs), " ".join([*pick(rng.randrange(200)), *words, *pick(rng.randrange(200))])))
+    docs += [(len(docs) + i, " ".join(pick(400))) for i in range(200)]
+    docs += [(9000, "so\n The ANSWER  is\nno"), (9001, "the answer is no")]
+    short = [(100, "the answer is"), (101, None), (None, "a b c d e f g"), (102, " ")]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + short, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert (9000, 100) in found and found - want == {(9000, 100)}
+    for changes in range(4):
+        mine = {x for x in want if x[0] // 40 == changes}
+        assert len(mine & found) >= 0.9 * len(mine)
+
+
+def test_words_in_order_is_the_longest_common_subsequence():
+    rng = random.Random(3)
+    for _ in range(200):
+        a, b = ([rng.randrange(4) for _ in range(rng.randint(1, 4))] for _ in range(2))
+        best = max(bin(m).count("1") for m in range(1 << len(a)) if is_subsequence([x for i, x in enumerate(a) if m >> i & 1], b))
+        assert decontaminate.words_in_order(np.array(a, np.uint64), np.array(b, np.uint64)) == best
+
+
+def is_subsequence(part, whole):
+    rest = iter(whole)
+    return all(x in rest for x in part)
+
+
 def check_repeated_passages(got, rows):
     got, first = {r.doc_id: r for r in got.collect()}, {}
     for i, t, *_ in rows:
