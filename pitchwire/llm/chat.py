@@ -3,7 +3,7 @@
 Prefix sums of token counts lay every turn in a cell of fixed width, and the
 turns that lie wholly in one cell make one window; a turn across two cells
 makes a window of its own. So windows end at turns and none outgrows its
-budget, unless a single turn does. Each window starts with the conversation's
+budget, unless a single turn or a very long system turn does. Each window starts with the conversation's
 system turn and as much of the turns before as a history budget allows.
 Loss spans mark the assistant texts that a window shows for the first time.
 """
@@ -38,7 +38,9 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
     ``loss`` lists spans (``start, length`` in characters of ``text``) and
     holds every assistant text of a conversation once. The first
     ``n_repeated`` turns of a window stand in earlier ones already. Budgets
-    count tokens, markers included. Null texts and roles are empty; rows
+    count tokens, markers included; a long system turn leaves less history. If
+    it takes over three quarters of the budget, windows hold up to a quarter
+    of the budget besides it. Null texts and roles are empty; rows
     without a ``conv_id`` are one conversation. Turns with the same number
     follow by role and text, repeated rows stay. Other columns are not read.
     """
@@ -61,11 +63,13 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
             "system": F.first(F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)).over(order),
         }
     )
-    width = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(1))
+    room = F.greatest(budget - F.col("system"), F.lit(max(budget // 4, 2)))
+    rows = rows.withColumn("room", room).withColumn("past", F.greatest(F.least(F.lit(history), F.expr("room div 2")), F.lit(1)))
     first_cell, last_cell = F.expr("at div width"), F.expr("(at + tokens - 1) div width")
-    rows = rows.withColumn("width", width).withColumn("window", 2 * first_cell + (first_cell != last_cell).cast("int"))
+    rows = rows.withColumn("width", F.col("room") - F.col("past")).withColumn("window", 2 * first_cell + (first_cell != last_cell).cast("int"))
     together = Window.partitionBy("conv_id", "window")
-    recent = Window.partitionBy("conv_id").orderBy("at").rangeBetween(-history, 0)
+    # The range of a window is fixed, so positions are scaled to it.
+    recent = Window.partitionBy("conv_id").orderBy(F.col("at") * history / F.col("past")).rangeBetween(-history, 0)
     rows = rows.withColumns({"first": F.min("pos").over(together), "last": F.max("pos").over(together), "from": F.min("pos").over(recent)})
 
     turn = F.struct(

@@ -212,8 +212,10 @@ def in_taught_languages(docs: DataFrame, per_language: int = 1600, loss: float =
     judged = _labelled_by(model, labelled.where(lot % (5 * thin) == 0), ["lang"])
     judged = judged.where(F.col("lang_pred") != UNKNOWN)
     limit = judged.agg(F.percentile_approx("score", loss, 10_000)).first()[0] or 0.0
-    known = _labelled_by(model, docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limit))
-    return known.select(*docs.columns)
+    # Columns of the same names as the labels step aside.
+    aside = {c: f"_own_{c}" for c in docs.columns if c in ("lang_pred", "score")}
+    known = _labelled_by(model, docs.withColumnsRenamed(aside)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limit))
+    return known.drop("lang_pred", "score").withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from pitchwire.llm.components import connected_components
 from pitchwire.llm.texts import distinct_shingles, mix64, read_documents
+from pitchwire.operators.running import number_rows
 from pitchwire.session import materialize
 
 # Five bins of 32 bands: a pair at similarity 0.8 shares no key with a chance
@@ -250,16 +251,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each component of :func:`near_duplicates`.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay.
+    Rows that repeat an id are documents of their own: one goes only if its
+    text is a near duplicate. Rows without an id all stay.
     """
-    found = near_duplicates(docs, shingle_words, percent)
-    gone = found.where(~F.col("kept")).select("doc_id").distinct()
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(gone, "doc_id", "left_anti")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
-        return left.select(*docs.columns)
-    once = left.join(repeated, "doc_id", "left_anti").unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return once.select(*docs.columns)
+        found = near_duplicates(docs, shingle_words, percent)
+        return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Numbers tell the rows apart, in the order of their ids.
+    rows = number_rows(docs.where("doc_id is not null"), ["doc_id", "text"], "_row")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, percent)
+    left = rows.join(found.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "_row", "left_anti")
+    return left.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

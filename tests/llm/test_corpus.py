@@ -143,6 +143,20 @@ def test_chat_round_trip(spark):
     assert chat.read_windows(chat.format_windows(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).count() == 0
 
 
+@pytest.mark.parametrize("system", [10, 1600, 3000])
+def test_long_system_turns_leave_room(spark, system):
+    # Made-up turns of about 50 words after a system turn.
+    rng = random.Random(2)
+    rows = [(1, 0, "system", " ".join(["rule"] * system))] + [(1, t, "assistant" if t % 2 else "user", sentence(rng, 50)) for t in range(1, 61)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(turns, budget=2048, history=512)
+    # Markers are a few tokens more here than the formatter reckons.
+    sizes = [r.n for r in windows.select((F.regexp_count("text", F.lit(r"[a-zé]+[0-9]?"))).alias("n")).collect()]
+    assert max(sizes) <= max(2048, system + 512) * 1.1 and len(sizes) <= len(rows) / 2
+    read = chat.read_windows(windows).first()
+    assert [(t.role, t.text) for t in read.turns] == [r[2:] for r in rows]
+
+
 def test_shards(docs, empty, rows):
     got = kd_shards.kd_shards(docs.where("doc_id != 164"), n_shards=5).collect()
     size, slots = {}, {}
@@ -211,6 +225,14 @@ def test_near_duplicates(docs, empty, rows):
     assert twice.columns == docs.columns and twice.count() == twice.select("doc_id").distinct().count()
 
 
+def test_rows_that_share_an_id_are_documents_each(spark):
+    rng = random.Random(7)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(1, a), (5, a + " more"), (5, b), (5, c), (6, c), (None, a), (None, None), (5, None)]
+    left = near_dups.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (5, b), (5, c), (None, a), (None, None), (5, None)], key=str)
+
+
 def test_near_duplicates_far_from_the_smallest(spark):
     """Copies with changed words, so that most pairs lie about the limit."""
     rng = random.Random(9)
@@ -336,3 +358,28 @@ def test_suffix_order(memory):
         assert cut == sorted(cut) and sorted(out["at"]) == list(range(len(text)))
         for a, b, common in zip(cut, cut[1:], out["common"][1:], strict=False):
             assert common == next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Clean documents stay; copies and leaks go. Made-up texts."""
+    rng = random.Random(10)
+    make = {"en": ["the", "with", "thing", "and", "where"], "de": ["und", "schön", "nicht", "zwei", "ich"]}
+    text = lambda lang, n: " ".join(rng.choice(make[lang]) + rng.choice(["", "s", "e"]) for _ in range(n))
+    item = text("en", 30)
+    clean = [(i, text(lang, 60), lang, "ab"[i % 2], i, 0.5, f"own {i}") for i, lang in enumerate(["en", "de"] * 60)]
+    copies = [(500 + i, clean[i][1], "en", "a", 0, None, None) for i in range(0, 20, 2)]
+    leaks = [(600 + i, f"{text('en', 30)} {item} {text('en', 30)}", None, "b", 0, None, None) for i in range(5)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, score double, lang_pred string"
+    docs = spark.createDataFrame([*clean, *copies, *leaks, (700, None, None, None, None, None, None)], schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # The language stage may lose a few; the next two take only what they are for.
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    known = {r.doc_id for r in kept.collect()}
+    assert 700 not in known and len(known) >= 0.95 * (docs.count() - 1)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [r for r in clean if r[0] in known]
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in out} <= {r[0] for r in clean} and all(r.lang_pred == f"own {r.doc_id}" and r.score == 0.5 for r in out)
