@@ -5,9 +5,10 @@ phrase can only be frequent if the shorter phrases in it are. The method is
 Toivonen's: a sample proposes which phrases are frequent. One pass over all
 texts then counts those and their negative border, the phrases that the
 sample did not propose but whose parts it did. If a phrase of the border
-turns out frequent, longer ones that hold it may have been missed, and another
-pass counts these, until nothing new appears. So the sample decides how many
-passes there are, never the result.
+turns out frequent, longer ones that hold it may have been missed. Another
+pass then counts all that is made of parts which are known to be frequent or
+are counted in this very pass, so that nothing can be missing after it. The
+sample decides how much there is to count, never the result.
 
 What the tasks need to know is which phrases were proposed. That is a bitmap
 of fixed size over the phrases' hashes. A phrase that meets another one's bit
@@ -23,6 +24,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -39,8 +41,10 @@ PORTION_BYTES = 1 << 23
 # Phrases that are handed to Spark at a time.
 BATCH_ROWS = 1 << 16
 
-_BREAK = re.compile(rb"[.,;:!?\n-\r]+")
-_COUNTS = "lang string, size int, phrase string, n long"
+_BREAK = re.compile(rb"[.,;:!?\n-\r]")
+# Every break as a full stop, and A-Z in lower case.
+_PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r" + bytes(range(65, 91)), b"." * 10 + bytes(range(97, 123)))
+_COUNTS = "lang string, phrase string, n long"
 
 
 @dataclass
@@ -75,6 +79,9 @@ def _count_portion(at: np.ndarray, hashes: np.ndarray, proposed: Proposed, longe
         place = (hashes % np.uint64(bit_count)).astype(np.int64)
         now = np.ones(len(place), bool) if proposed.now is None else _marked(proposed.now, place)
         new = ~counted
+        if proposed.before is not None:
+            # What this pass counts may turn out frequent.
+            now |= new
         if size == 1:
             now[0] = new[0] = False
         yield parts[new], place[new], n[new]
@@ -85,7 +92,8 @@ def _count_portion(at: np.ndarray, hashes: np.ndarray, proposed: Proposed, longe
         # proposed, after being counted themselves, before.
         then = np.zeros(len(place), bool) if proposed.before is None else counted & _marked(proposed.before, place)
         here = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0) & now[at[:-1]] & now[at[1:]])
-        pairs, which, n = np.unique(at[here].astype(np.int64) * len(now) + at[here + 1], return_inverse=True, return_counts=True)
+        which, pairs = pd.factorize(at[here].astype(np.int64) * len(now) + at[here + 1])
+        n = np.bincount(which, minlength=len(pairs))
         left, right = np.divmod(pairs, len(now))
         at = np.full(max(len(at) - 1, 0), -1, np.int32)
         at[here] = which
@@ -118,9 +126,8 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[byt
                 waiting[lang] = defaultdict(count().__next__), []
                 waiting[lang][0][b"."]
             ids, rows = waiting[lang]
-            # Lower-casing bytes changes A-Z only.
-            for stretch in _stretches(text.as_py().lower()):
-                words = _BREAK.sub(b" . ", stretch).split()
+            for stretch in _stretches(text.as_py()):
+                words = stretch.translate(_PLAIN).replace(b".", b" . ").split()
                 words.append(b".")
                 rows.append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
                 size += len(stretch)
@@ -139,14 +146,14 @@ def _sample_counts(batches: Iterator[pa.RecordBatch], longest: int, bit_count: i
 
 
 def _full_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast, longest: int, bit_count: int) -> Iterator[pa.RecordBatch]:
-    def batch(lang, size, phrases, n):
-        columns = [pa.array([lang] * len(n), pa.string()), pa.array([size] * len(n), pa.int32()), phrases, pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+    def batch(lang, phrases, n):
+        columns = [pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     proposed = shared.value
     for lang, words, at in _portions(batches):
         if proposed.before is None:
-            yield batch(lang, 0, pa.array([""]), [np.count_nonzero(at)])
+            yield batch(lang, pa.array([""]), [np.count_nonzero(at)])
         vocabulary = pa.array(words, pa.binary()).cast(pa.string())
         for parts, _, n in _count_portion(at, _word_hashes(words, lang), proposed, longest, bit_count):
             for lo in range(0, len(n), BATCH_ROWS):
@@ -154,7 +161,7 @@ def _full_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast, longest:
                 phrases = vocabulary.take(pa.array(some[:, 0]))
                 for k in range(1, some.shape[1]):
                     phrases = pc.binary_join_element_wise(phrases, vocabulary.take(pa.array(some[:, k])), " ")
-                yield batch(lang, some.shape[1], phrases, n[lo : lo + BATCH_ROWS])
+                yield batch(lang, phrases, n[lo : lo + BATCH_ROWS])
 
 
 def _missed(batches: Iterator[pa.RecordBatch], shared: Broadcast, bit_count: int) -> Iterator[pa.RecordBatch]:
@@ -185,7 +192,7 @@ def count_frequent_phrases(
     min_count: int = 10,
     longest: int = 3,
     sample_share: float = 0.1,
-    sample_count: int = 2,
+    sample_count: int = 10,
     bit_count: int = 1 << 27,
 ) -> DataFrame:
     """``lang, size, phrase, n``: every phrase of up to ``longest`` words that
@@ -209,17 +216,21 @@ def count_frequent_phrases(
     sample = texts.sample(sample_share, seed=17).mapInArrow(lambda x: _sample_counts(x, longest - 1, bit_count), "place long, n long")
     often = sample.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= sample_count)
     proposed, found = Proposed(_mark(np.zeros(bit_count // 8, np.uint8), often)), None
-    while True:
+    closed = False
+    while not closed:
         shared = context.broadcast(proposed)
         counts = texts.mapInArrow(lambda x, shared=shared: _full_counts(x, shared, longest, bit_count), _COUNTS)
-        counts = counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+        size = F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0)
+        counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", size.alias("size"), "phrase", "n")
         frequent = materialize(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrases")
         found = frequent if found is None else found.unionByName(frequent)
+        if proposed.before is not None:
+            break
         extendable = frequent.where(F.col("size").between(1, longest - 1)).select("lang", "phrase")
         now = _mark(proposed.now, extendable.mapInArrow(lambda x, shared=shared: _missed(x, shared, bit_count), "place long"))
-        if np.array_equal(now, proposed.now):
-            return found
+        closed = np.array_equal(now, proposed.now)
         proposed = Proposed(now, proposed.now)
+    return found
 
 
 def score_collocations(counts: DataFrame, absorbed_percent: int = 50) -> DataFrame:
