@@ -4,9 +4,14 @@ Addresses and numbers are found by pattern. Each such value is an entity to
 protect, but other words of the text may reveal it just as well. How much a word
 tells is estimated from the corpus: the pointwise mutual information of word
 and entity, divided by the entity's own information. At 1 the word occurs
-only in texts that hold the entity. All numbers are of different texts, so copies prove
-nothing, while a line that many documents share counts in each. In documents that hold the entity, words above one
-threshold are generalised and above a higher one removed.
+only in texts that hold the entity. All numbers are of different texts, and of
+near copies that hold an entity one counts, so copies prove nothing, while a
+line that many documents share counts in each. In documents that hold the
+entity, words above one threshold are generalised and above a higher one
+removed.
+
+A word is generalised to one that covers the entity: it stands in most of the
+entity's texts but tells little about it, and of such words it is the rarest.
 """
 
 from __future__ import annotations
@@ -14,13 +19,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchwire.llm.near_dups import near_duplicates
 from pitchwire.llm.texts import read_documents
 from pitchwire.session import materialize
 
@@ -38,6 +44,8 @@ _TERM = re.compile(r"[^\W\d_]{3,}")
 _COPY_BITS = 1 << 26
 # Pairs of entity and word that a task counts before it passes them on.
 _PAIRS = 1 << 18
+# The share of an entity's texts that a word must stand in to cover it.
+_COVERS = 0.8
 
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 
@@ -89,8 +97,8 @@ def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 entities.append(sorted({text[a:b].lower() for a, b, _ in spans}))
                 terms.append(sorted(_words(text)))
         at, kind = pa.array(rows, pa.int64()), pa.list_(pa.string())
-        columns = [batch["doc_id"].take(at), batch["text_hash"].take(at), pa.array(entities, kind), pa.array(terms, kind)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "entities", "terms"])
+        columns = [*(batch[x].take(at) for x in ("doc_id", "text_hash", "text")), pa.array(entities, kind), pa.array(terms, kind)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "text", "entities", "terms"])
 
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,50 +131,70 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.string()), pa.array([weight * n for n in own.values()], pa.int64())], ["term", "n"])
 
 
-def text_counts(docs: DataFrame) -> tuple[int, DataFrame]:
-    """How many different texts ``docs`` has, and ``term, n_term``, how many
-    of them hold each word.
+def text_counts(docs: DataFrame, left_out: DataFrame) -> tuple[int, DataFrame]:
+    """How many different texts ``docs`` has besides those of ``left_out``
+    (``text``, each once), and ``term, n_term``, how many of them hold each
+    word.
 
     Every row is counted where it lies; then the surplus of texts with copies
     is taken off, so that only those texts are shuffled.
     """
     copied = docs.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copied = materialize(copied, "copied")
-    total = docs.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    total = docs.count() - left_out.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
     word = F.shiftright(F.pmod("text_hash", F.lit(_COPY_BITS)), 6)
     bit = F.expr("shiftleft(1L, int(pmod(text_hash, 64)))")
     bitmap = copied.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     maybe = docs.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
     surplus = maybe.select("text_hash", "text").dropDuplicates(["text_hash"]).join(copied, "text_hash").select("text", (1 - F.col("copies")).alias("weight"))
-    rows = docs.select("text", F.lit(1).cast("long").alias("weight"))
-    counts = [x.mapInArrow(_word_counts, "term string, n long") for x in (rows, surplus)]
-    return total, counts[0].union(counts[1]).groupBy("term").agg(F.sum("n").alias("n_term"))
+    rows, minus = (x.select("text", F.lit(n).cast("long").alias("weight")) for x, n in ((docs, 1), (left_out, -1)))
+    counts = [x.mapInArrow(_word_counts, "term string, n long") for x in (rows, surplus, minus)]
+    return total, reduce(DataFrame.union, counts).groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
-def revealing_terms(entities: DataFrame, docs: DataFrame, min_contexts: int, min_disclosure: float) -> DataFrame:
-    """``entity, term, disclosure`` of words that reveal an entity.
+def _by_entity(entities: DataFrame, min_contexts: int) -> tuple[DataFrame, DataFrame]:
+    """``text_hash, entity`` of all texts, and ``entity, n_entity`` of the
+    entities in at least ``min_contexts`` of them."""
+    held = entities.select("text_hash", F.explode("entities").alias("entity")).distinct()
+    common = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
+    return held, materialize(common, "common")
+
+
+def revealing_terms(entities: DataFrame, docs: DataFrame, min_contexts: int, min_disclosure: float, near_percent: int) -> DataFrame:
+    """``entity, term, disclosure, broader`` of words that reveal an entity.
 
     A word must share ``min_contexts`` different texts with it, anywhere in
-    them. Only texts with an entity that has so many are looked at.
+    them. Only texts with an entity that has so many are looked at, and one of
+    each group of near copies. ``broader`` is null where no word covers the
+    entity without telling half of ``min_disclosure``.
     """
-    held = entities.select("text_hash", F.explode("entities").alias("entity")).distinct()
-    common = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
-    common = materialize(common, "common")
-    texts = held.join(common, "entity").groupBy("text_hash").agg(F.collect_list("entity").alias("entities"))
-    both = texts.join(entities.select("text_hash", "terms").dropDuplicates(["text_hash"]), "text_hash").select("entities", "terms")
+    held, common = _by_entity(entities, min_contexts)
+    looked_at = held.join(common, "entity").select("text_hash").distinct()
+    texts = materialize(entities.join(looked_at, "text_hash", "left_semi").dropDuplicates(["text_hash"]), "entity-texts")
+    alike = near_duplicates(texts.select(F.col("text_hash").alias("doc_id"), "text"), percent=near_percent)
+    copies = materialize(alike.where(~F.col("kept")).select(F.col("doc_id").alias("text_hash")), "near-copies")
+    held, common = _by_entity(texts.join(copies, "text_hash", "left_anti"), min_contexts)
+
+    named = held.join(common, "entity").groupBy("text_hash").agg(F.collect_list("entity").alias("entities"))
+    both = named.join(texts.select("text_hash", "terms"), "text_hash").select("entities", "terms")
     pairs = both.mapInArrow(_together, "entity string, term string, n long").groupBy("entity", "term").agg(F.sum("n").alias("together"))
     pairs = pairs.where(F.col("together") >= min_contexts)
-    total, words = text_counts(docs)
+    total, words = text_counts(docs, texts.join(copies, "text_hash").select("text"))
     own = F.log(total / F.col("n_entity"))
     shared = F.log(total * F.col("together") / (F.col("n_entity") * F.col("n_term")))
-    return pairs.join(common, "entity").join(words, "term").where(own > 0).select("entity", "term", (shared / own).alias("disclosure")).where(F.col("disclosure") >= min_disclosure)
+    judged = pairs.join(common, "entity").join(words, "term").where(own > 0).withColumn("disclosure", shared / own)
+    judged = materialize(judged, "judged")
+    covering = judged.where((F.col("together") >= _COVERS * F.col("n_entity")) & (F.col("disclosure") < min_disclosure / 2))
+    broader = covering.groupBy("entity").agg(F.min(F.struct("n_term", "term"))["term"].alias("broader"))
+    telling = judged.where(F.col("disclosure") >= min_disclosure)
+    return telling.join(broader, "entity", "left").select("entity", "term", "disclosure", "broader")
 
 
 def _sanitised(batches: Iterator[pa.RecordBatch], remove_at: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         all_spans, texts = [], []
         for text, told in zip(batch["text"], batch["told"], strict=True):
-            text, told = text.as_py(), {x["term"]: x["disclosure"] for x in told.as_py() or ()}
+            text, told = text.as_py(), {x["term"]: x["most"] for x in told.as_py() or ()}
             spans, clean, last = find_spans(text), [], 0
             if told:
                 edges = [(0, 0), *((a, b) for a, b, _ in spans), (len(text), len(text))]
@@ -180,8 +208,8 @@ def _sanitised(batches: Iterator[pa.RecordBatch], remove_at: float) -> Iterator[
                 spans.sort(key=lambda x: (x[0], KINDS.index(x[2])))
             for a, b, kind in spans:
                 if a >= last:
-                    gone = kind == "term" and told[text[a:b].lower()] >= remove_at
-                    clean += [text[last:a], "" if gone else f"[{kind}]"]
+                    most = told[text[a:b].lower()] if kind == "term" else {"disclosure": 0, "broader": None}
+                    clean += [text[last:a], "" if most["disclosure"] >= remove_at else f"[{most['broader'] or kind}]"]
                 last = max(last, b)
             all_spans.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
             texts.append("".join(clean) + text[last:])
@@ -189,22 +217,25 @@ def _sanitised(batches: Iterator[pa.RecordBatch], remove_at: float) -> Iterator[
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(all_spans, kind), pa.array(texts, pa.string())], ["doc_id", "spans", "text"])
 
 
-def sanitise(docs: DataFrame, min_contexts: int = 5, generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
+def sanitise(docs: DataFrame, min_contexts: int = 5, generalise_at: float = 0.8, remove_at: float = 0.95, near_percent: int = 80) -> DataFrame:
     """``docs`` (``doc_id, text``) without personal data: ``doc_id, spans,
     text``.
 
     ``spans`` lists ``start, end, kind`` of what was found, in code points of
-    the given text; in ``text`` a kind's name in brackets stands there, or
-    nothing for words that tell at least ``remove_at``. A null text is empty.
+    the given text; in ``text`` a kind's name in brackets stands there. For a
+    word that reveals an entity it is a broader word, or ``term`` where there
+    is none, and nothing if the word tells at least ``remove_at``. Texts that
+    share ``near_percent`` of their joint five-word shingles are near copies,
+    also through others. A null text is empty.
     Every row counts as a document; rows with the same or no id are told
     apart by their text. Other columns are not read.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    entities = materialize(docs.mapInArrow(_entities, "doc_id long, text_hash long, entities array<string>, terms array<string>"), "entities")
-    telling = revealing_terms(entities, docs, min_contexts, generalise_at)
+    entities = materialize(docs.mapInArrow(_entities, "doc_id long, text_hash long, text string, entities array<string>, terms array<string>"), "entities")
+    telling = revealing_terms(entities, docs, min_contexts, generalise_at, near_percent)
     held = entities.select("doc_id", "text_hash", F.explode("entities").alias("entity"))
-    told = held.join(telling, "entity").groupBy("doc_id", "text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
-    told = told.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("term", "disclosure")).alias("told"))
+    told = held.join(telling, "entity").groupBy("doc_id", "text_hash", "term").agg(F.max(F.struct("disclosure", "broader")).alias("most"))
+    told = told.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("term", "most")).alias("told"))
     both = docs.join(told, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left")
     return both.select("doc_id", "text", "told").mapInArrow(partial(_sanitised, remove_at=remove_at), f"doc_id long, spans {_SPANS}, text string")
 

@@ -82,7 +82,9 @@ def test_revealing_words_count_once_per_text(spark):
     filler = [f"{a} {b} please write to our office for any help or ask {c} by mail at any time" for a in WORDS for b in WORDS for c in WORDS[:5]]
     copied = [f"{w} write to Zorro amy@example.org" for w in WORDS[:6]] * 50
     line = "please write to our office for any help or ask Quentin bob@example.org by mail at any time please write"
-    shared = [f"{w} {v}\n{line}" for w, v in zip(WORDS, WORDS[1:], strict=False)]
+    # One line in texts that are otherwise different, not copies of each other.
+    rng = random.Random(4)
+    shared = [f"{w} {v} {sentence(rng, 20)}\n{line}" for w, v in zip(WORDS, WORDS[1:], strict=False)]
     rows = list(enumerate(filler + copied + shared))
     got = private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == len(rows)
@@ -100,6 +102,43 @@ def test_revealing_words_far_from_the_address(spark):
     assert all(got[i] == t for i, t in rows[8:])
 
 
+def test_near_copies_reveal_nothing(spark):
+    """Words of near copies stay; those of different letters are judged."""
+    # Made-up addresses and names.
+    rng = random.Random(8)
+    copied = sentence(rng, 300).split(" ")
+    near = [" ".join(copied[:i] + ["changed"] + copied[i + 1 :]) + " Quentin bob@example.org" for i in range(5, 290, 24)]
+    letters = [f"Invoice {sentence(rng, 20)} Zorro amy@example.org" for _ in range(8)]
+    plain = [f"Invoice {sentence(rng, 20)}" for _ in range(150)] + [sentence(rng, 20) for _ in range(300)]
+    rows = list(enumerate(near + letters + ["Zorro " + sentence(rng, 20) for _ in range(3)] + plain))
+    got = {r.doc_id: r.text for r in private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        want = text.replace("bob@example.org", "[email]").replace("Zorro amy@example.org", "[invoice] [email]")
+        assert got[i] == want
+
+
+def test_base_spans_follow_the_patterns():
+    """Addresses and numbers as plain patterns find them, on random text."""
+    rng = random.Random(9)
+    pieces = ["a@b.c", "x.y@z-1.org.", "@", ".", "-", " ", "+", "(", "1", "23", "4111 1111 1111 1111", "10.0.0.1", "999.1.1.1", "+44 20 7946 0958", "é", "w"]
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    card, phone = r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"
+
+    def passes(kind, found):
+        digits = [int(x) for x in found if x.isdigit()]
+        if kind == "card":
+            total = sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits)))
+            return 12 <= len(digits) <= 19 and total % 10 == 0
+        return {"email": True, "ip": kind != "ip" or all(int(x) <= 255 for x in found.split(".")), "phone": 9 <= len(digits) <= 15}[kind]
+
+    for _ in range(4000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        want = []
+        for n, (kind, pattern) in enumerate([("email", email), ("ip", ip), ("card", card), ("phone", phone)]):
+            want += [(m.start(), n, m.end(), kind) for m in re.finditer(pattern, text) if passes(kind, m[0])]
+        assert private_data.find_spans(text) == [(a, b, kind) for a, _, b, kind in sorted(want)]
+
+
 def test_mix(docs, empty, rows):
     got = mixing.mix_sources(docs, block_words=8).collect()
     assert len(got) == len(rows)
