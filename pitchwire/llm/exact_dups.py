@@ -5,6 +5,9 @@ disk and never expires. It holds, per digest of a normalised text, the
 smallest document id seen, where that row lies (file and row number) and the
 number of rows. A digest that was met more than once is only a hit: the full
 texts are then compared with the row that the state points at.
+
+With a state folder of the caller's, the next run reads only files that are new
+in the table and compares them with all that came before.
 """
 
 from __future__ import annotations
@@ -35,16 +38,17 @@ def _located(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), where.alias("place"), normalised(F.col("text")).alias("text"))
 
 
-def text_groups(spark: SparkSession, path: str) -> DataFrame:
+def text_groups(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """Run the stream over the Parquet files at ``path`` (a folder or one
-    file) and return its state: ``digest, first (doc_id, place), n``."""
+    file) and return its state: ``digest, first (doc_id, place), n``. It goes on
+    from what an earlier run left in ``state_dir``."""
     read = spark.readStream.schema("doc_id long, text string")
     folder, _, name = path.rstrip("/").rpartition("/")
     files = read.parquet(path) if is_dir(spark, path) else read.option("pathGlobFilter", name).parquet(folder)
     # Null ids sort after all others, so a group keeps a row that has one.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place"))
     state = _located(files).groupBy(F.sha2("text", 256).alias("digest")).agg(first.alias("first"), F.count(F.lit(1)).alias("n"))
-    work = fresh_dir(spark, "text-groups")
+    work = state_dir or fresh_dir(spark, "text-groups")
     before = {k: spark.conf.get(k, None) for k in _STATE}
 
     def store(changed: DataFrame, batch: int) -> None:
@@ -65,7 +69,7 @@ def text_groups(spark: SparkSession, path: str) -> DataFrame:
     return changed.groupBy("digest").agg(latest).select("digest", "s.first", "s.n")
 
 
-def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
+def exact_duplicates(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """One row per document of the Parquet table at ``path``: ``doc_id,
     keep_id, group_size, kept, text_sha256``.
 
@@ -75,9 +79,13 @@ def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
     without an id stay only where no equal text has one. Should a text share
     a digest but not its bytes with the row that stays, it stays as well.
     Other columns are not read; an empty table gives no rows.
+
+    ``state_dir``, a shared folder that belongs to this table alone, keeps the
+    state for later runs; files may be added to the table between them, not
+    changed or taken away.
     """
     docs = _located(spark.read.parquet(path)).withColumn("digest", F.sha2("text", 256))
-    groups = text_groups(spark, path).withColumn("keep_id", F.col("first.doc_id"))
+    groups = text_groups(spark, path, state_dir).withColumn("keep_id", F.col("first.doc_id"))
     out = ["doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")]
     alone = docs.drop("text").join(groups.where("n = 1"), "digest").withColumns({"group_size": F.col("n"), "kept": F.lit(True)})
     # Only groups of several rows need their texts, each to be compared with
