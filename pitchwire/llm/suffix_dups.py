@@ -276,7 +276,10 @@ def _deal_packs(docs: DataFrame) -> DataFrame:
     name, path = f"packs_{uuid.uuid4().hex}", fresh_dir(spark, "packs")
     write = docs.mapInArrow(_packs, _PACK).write.bucketBy(buckets, "pack").option("compression", "zstd")
     write.option("path", path).saveAsTable(name)
-    return spark.table(name)
+    packs = spark.table(name)
+    # The frame knows its files and buckets; the catalog need not.
+    spark.sql(f"DROP TABLE {name}")
+    return packs
 
 
 def _with_copies(packs: DataFrame) -> DataFrame:

@@ -298,6 +298,25 @@ def test_exact_duplicates(spark, docs, rows):
         assert r.text_sha256 == hashlib.sha256(norm[r.doc_id].encode()).hexdigest()
 
 
+def test_exact_duplicates_across_deliveries(spark):
+    root = fresh_dir(spark, "deliveries")
+    table, state = f"{root}/table", f"{root}/state"
+    seen = []
+    for delivery in ([(5, "a  b"), (6, "c"), (7, None)], [(3, "a b"), (8, "c"), (9, "new")], []):
+        seen += delivery
+        spark.createDataFrame(delivery, "doc_id long, text string").coalesce(1).write.mode("append").parquet(table)
+        got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dups.exact_duplicates(spark, table, state).collect()}
+        groups = {}
+        for i, text in seen:
+            groups.setdefault(" ".join((text or "").split()), []).append(i)
+        assert got == {i: (min(ids), len(ids), i == min(ids)) for ids in groups.values() for i in ids}
+    # The second run took only the second delivery.
+    assert spark.read.parquet(f"{state}/changed/batch=1").count() == 3
+    empty_table = f"{root}/empty"
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(empty_table)
+    assert exact_dups.exact_duplicates(spark, empty_table).count() == 0
+
+
 def test_leaks(spark, empty):
     rng = random.Random(8)
     items = [(i, sentence(rng, rng.randint(10, 50)) + ". " + sentence(rng, 6) + ".") for i in range(60)] + [(99, None), (98, "the end")]
@@ -369,9 +388,10 @@ def check_repeated_passages(got, rows):
         assert got[i].kept == bytes(c for c, g in zip(raw, gone, strict=True) if not g)
 
 
-def test_repeated_passages(docs, empty, rows):
+def test_repeated_passages(spark, docs, empty, rows):
     check_repeated_passages(suffix_dups.drop_repeated_passages(docs), rows)
     assert suffix_dups.drop_repeated_passages(empty).count() == 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("packs_")]
 
 
 def test_common_passage_after_different_texts(spark):
