@@ -190,6 +190,22 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, min_contexts: int, min
     return telling.join(broader, "entity", "left").select("entity", "term", "disclosure", "broader")
 
 
+_CLEAN = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))),
+        ("text", pa.string()),
+    ]
+)
+
+
+def _untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts without any entity, as they are."""
+    for batch in batches:
+        plain = batch.filter(pa.array([not find_spans(x.as_py()) for x in batch["text"]], pa.bool_()))
+        yield pa.RecordBatch.from_arrays([plain["doc_id"], pa.array([[]] * len(plain), _CLEAN.field("spans").type), plain["text"]], schema=_CLEAN)
+
+
 def _sanitised(batches: Iterator[pa.RecordBatch], remove_at: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         all_spans, texts = [], []
@@ -213,8 +229,7 @@ def _sanitised(batches: Iterator[pa.RecordBatch], remove_at: float) -> Iterator[
                 last = max(last, b)
             all_spans.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
             texts.append("".join(clean) + text[last:])
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(all_spans, kind), pa.array(texts, pa.string())], ["doc_id", "spans", "text"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(all_spans, _CLEAN.field("spans").type), pa.array(texts, pa.string())], schema=_CLEAN)
 
 
 def sanitise(docs: DataFrame, min_contexts: int = 5, generalise_at: float = 0.8, remove_at: float = 0.95, near_percent: int = 80) -> DataFrame:
@@ -236,8 +251,11 @@ def sanitise(docs: DataFrame, min_contexts: int = 5, generalise_at: float = 0.8,
     held = entities.select("doc_id", "text_hash", F.explode("entities").alias("entity"))
     told = held.join(telling, "entity").groupBy("doc_id", "text_hash", "term").agg(F.max(F.struct("disclosure", "broader")).alias("most"))
     told = told.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("term", "most")).alias("told"))
-    both = docs.join(told, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left")
-    return both.select("doc_id", "text", "told").mapInArrow(partial(_sanitised, remove_at=remove_at), f"doc_id long, spans {_SPANS}, text string")
+    # Only documents with an entity are joined, so that all others stay where they lie.
+    both = entities.join(told, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left")
+    schema = f"doc_id long, spans {_SPANS}, text string"
+    cleaned = both.select("doc_id", "text", "told").mapInArrow(partial(_sanitised, remove_at=remove_at), schema)
+    return docs.select("doc_id", "text").mapInArrow(_untouched, schema).union(cleaned)
 
 
 def private_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
