@@ -131,10 +131,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.string()), pa.array([weight * n for n in own.values()], pa.int64())], ["term", "n"])
 
 
-def text_counts(docs: DataFrame, left_out: DataFrame) -> tuple[int, DataFrame]:
+def text_counts(docs: DataFrame, left_out: DataFrame, terms: DataFrame) -> tuple[int, DataFrame]:
     """How many different texts ``docs`` has besides those of ``left_out``
     (``text``, each once), and ``term, n_term``, how many of them hold each
-    word.
+    word of ``terms``.
 
     Every row is counted where it lies; then the surplus of texts with copies
     is taken off, so that only those texts are shuffled.
@@ -149,7 +149,7 @@ def text_counts(docs: DataFrame, left_out: DataFrame) -> tuple[int, DataFrame]:
     surplus = maybe.select("text_hash", "text").dropDuplicates(["text_hash"]).join(copied, "text_hash").select("text", (1 - F.col("copies")).alias("weight"))
     rows, minus = (x.select("text", F.lit(n).cast("long").alias("weight")) for x, n in ((docs, 1), (left_out, -1)))
     counts = [x.mapInArrow(_word_counts, "term string, n long") for x in (rows, surplus, minus)]
-    return total, reduce(DataFrame.union, counts).groupBy("term").agg(F.sum("n").alias("n_term"))
+    return total, reduce(DataFrame.union, counts).join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def _by_entity(entities: DataFrame, min_contexts: int) -> tuple[DataFrame, DataFrame]:
@@ -178,8 +178,9 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, min_contexts: int, min
     named = held.join(common, "entity").groupBy("text_hash").agg(F.collect_list("entity").alias("entities"))
     both = named.join(texts.select("text_hash", "terms"), "text_hash").select("entities", "terms")
     pairs = both.mapInArrow(_together, "entity string, term string, n long").groupBy("entity", "term").agg(F.sum("n").alias("together"))
-    pairs = pairs.where(F.col("together") >= min_contexts)
-    total, words = text_counts(docs, texts.join(copies, "text_hash").select("text"))
+    # Stored, so that its size is known and few words need no shuffle of all.
+    pairs = materialize(pairs.where(F.col("together") >= min_contexts), "pairs")
+    total, words = text_counts(docs, texts.join(copies, "text_hash").select("text"), pairs.select("term"))
     own = F.log(total / F.col("n_entity"))
     shared = F.log(total * F.col("together") / (F.col("n_entity") * F.col("n_term")))
     judged = pairs.join(common, "entity").join(words, "term").where(own > 0).withColumn("disclosure", shared / own)
