@@ -379,3 +379,13 @@ def test_result_topics_read_back(spark, odd):
     back = streams.read_result_topics(spark, odd)
     routed = streams.stream_tweet_router(spark, odd)
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, routed.select(*back.columns).collect()))
+
+
+def test_state_partitions_of_one_query(spark):
+    folder, work = _late_script(spark), _tmp()
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.start_window_counts(_stream(spark, folder), f"{work}/out", f"{work}/cp", state_partitions=2).awaitTermination()
+    assert {n for n in os.listdir(f"{work}/cp/state/0") if n.isdigit()} == {"0", "1"}
+    assert sum(r["count"] for r in streams.latest_snapshot(spark, f"{work}/out").collect()) == 7
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert 1 <= jobs.partitions_of_small_state(spark) <= max(1, spark.sparkContext.defaultParallelism // 2)
