@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,26 @@ from pitchwire.sources.tables import read_topic_records
 from pitchwire.sources.topic import read_topic_folder
 
 
-def replay_topic(spark: SparkSession, tables_dir: str, folder: str, segments: int = 4) -> DataFrame:
+# About so many records share a file; a micro-batch decodes its files in parallel.
+FILE_RECORDS = 20_000
+
+
+def replay_topic(spark: SparkSession, tables_dir: str, folder: str, segments: int = 4, file_records: int = FILE_RECORDS) -> DataFrame:
     """The topic as a stream that takes one segment per micro-batch, in order
     of broker time. The segments hold about equally many records and are
-    written to ``folder`` in one pass."""
+    written to ``folder`` in one pass, a large one as several files."""
     records = read_topic_records(spark, tables_dir)
-    ranges = records.repartitionByRange(segments, "timestamp", "partition", "offset")
-    ranges.withColumn("segment", F.spark_partition_id()).write.partitionBy("segment").parquet(folder)
+    each = max(1, math.ceil(records.count() / (segments * file_records)))
+    ranges = records.repartitionByRange(segments * each, "timestamp", "partition", "offset")
+    segment = F.floor(F.spark_partition_id() / each).cast("int")
+    ranges.withColumn("segment", segment).write.partitionBy("segment").parquet(folder)
     # A file stream goes by modification time; tasks may end in any order.
+    # Files are named by their task, so by range.
+    files = [f"{folder}/segment={i}/{name}" for i in range(segments) for name in list_names(spark, f"{folder}/segment={i}")]
     jvm = spark.sparkContext._jvm
     fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for i in range(segments):
-        for name in list_names(spark, f"{folder}/segment={i}"):
-            fs.setTimes(jvm.org.apache.hadoop.fs.Path(f"{folder}/segment={i}/{name}"), 1000 * (i + 1), -1)
-    return read_topic_folder(spark, folder, stream=True, max_files_per_trigger=1)
+    for i, file in enumerate(files):
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(file), 1000 * (i + 1), -1)
+    # Ranges without records have no file.
+    per_batch = max(1, math.ceil(len(files) / segments))
+    return read_topic_folder(spark, folder, stream=True, max_files_per_trigger=per_batch)

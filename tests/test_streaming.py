@@ -21,6 +21,7 @@ from pitchwire.sinks.topic import folder_topics
 from pitchwire.sources.csv_export import read_export_folder, split_records, tweet_rows
 from pitchwire.sources.topic import decode_messages, read_topic_folder
 from pitchwire.streaming import control, jobs
+from pitchwire.streaming.replay import replay_topic
 from tests import bruteforce as B
 
 T0 = dt.datetime(2022, 4, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -389,3 +390,17 @@ def test_state_partitions_of_one_query(spark):
     assert sum(r["count"] for r in streams.latest_snapshot(spark, f"{work}/out").collect()) == 7
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
     assert 1 <= jobs.partitions_of_small_state(spark) <= max(1, spark.sparkContext.defaultParallelism // 2)
+
+
+def test_large_segments_are_several_files(spark):
+    tables, work = _tmp(), _tmp()
+    # Made-up records, one a second.
+    records = [_record(0, i, {"user_name": f"u{i}"}, T0 + dt.timedelta(seconds=i)) for i in range(400)]
+    spark.createDataFrame(records, TOPIC_RECORD_SCHEMA).write.parquet(f"{tables}/ingest_messages.parquet")
+    topic = replay_topic(spark, tables, f"{work}/topic", segments=4, file_records=25)
+    assert all(len([n for n in os.listdir(f"{work}/topic/segment={i}") if n.endswith(".parquet")]) == 4 for i in range(4))
+    jobs.start_archive(topic, f"{work}/table", f"{work}/cp").awaitTermination()
+    batches = spark.read.parquet(f"{work}/table").groupBy("batch_id").agg(F.min("offset"), F.max("offset"), F.count("offset")).orderBy("batch_id").collect()
+    assert len(batches) == 4 and sum(b[3] for b in batches) == 400
+    # Each micro-batch goes on where the one before it ended.
+    assert [b[1] for b in batches] == [0, *[b[2] + 1 for b in batches[:-1]]]
