@@ -9,6 +9,7 @@ by backpropagation through time, on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchwire.llm.texts import SLICE_BYTES, read_documents, string_bytes
+from pitchwire.session import materialize
 
 UNKNOWN = "und"
 WINDOW_BYTES = 64
 STATES = 8
 _BATCH = 2048
-_JUDGED = 20_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -199,7 +200,7 @@ def in_taught_languages(docs: DataFrame, per_language: int = 1600, loss: float =
     A network that must choose spreads its probability over several languages
     when it reads one it was never taught, or no language at all. So a text
     goes if its score lies under the limit that all but ``loss`` of labelled
-    texts reach which were not learnt from (all of them, if they are few).
+    texts reach which are never learnt from, a fifth of all by their content.
     Texts without a letter go too. If nothing is labelled, every row stays.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -207,15 +208,15 @@ def in_taught_languages(docs: DataFrame, per_language: int = 1600, loss: float =
     model = train(*training_windows(labelled.where(lot % 5 != 0), per_language))
     if not model["languages"]:
         return docs
-    # About this many scores place the limit; every row is then held to it.
-    thin = max(1, labelled.count() // 5 // _JUDGED)
-    judged = _labelled_by(model, labelled.where(lot % (5 * thin) == 0), ["lang"])
-    judged = judged.where(F.col("lang_pred") != UNKNOWN)
-    limit = judged.agg(F.percentile_approx("score", loss, 10_000)).first()[0] or 0.0
     # Columns of the same names as the labels step aside.
     aside = {c: f"_own_{c}" for c in docs.columns if c in ("lang_pred", "score")}
-    known = _labelled_by(model, docs.withColumnsRenamed(aside)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limit))
-    return known.drop("lang_pred", "score").withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)
+    known = materialize(_labelled_by(model, docs.withColumnsRenamed(aside)), "languages").where(F.col("lang_pred") != UNKNOWN)
+    judged = known.where(F.col("lang").isNotNull() & (lot % 5 == 0)).select("score")
+    # So many of the lowest scores reach up to the limit.
+    lowest = max(1, math.ceil(loss * judged.count()))
+    limit = judged.orderBy("score").limit(lowest).agg(F.max("score")).first()[0] or 0.0
+    kept = known.where(F.col("score") >= limit)
+    return kept.drop("lang_pred", "score").withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -442,3 +442,17 @@ def test_whole_pipeline(spark, tmp_path):
     assert sorted(map(tuple, kept.collect())) == [r for r in clean if r[0] in known]
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in out} <= {r[0] for r in clean} and all(r.lang_pred == f"own {r.doc_id}" and r.score == 0.5 for r in out)
+
+
+def test_language_limit_heeds_every_text_held_out(spark):
+    # Made-up words in two alphabets' letters, so many that a part of them would do.
+    def words(letters):
+        return F.concat_ws(" ", *[F.translate(F.hex(F.xxhash64("doc_id", F.lit(i))), "0123456789ABCDEF", letters) for i in range(2)])
+
+    docs = spark.range(0, 210_000, 1, 8).withColumnRenamed("id", "doc_id")
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
+    docs = docs.withColumn("text", F.when(F.col("lang") == "aa", words("abcdefghijklmnop")).otherwise(words("klmnopqrstuvwxyz")))
+    held = F.crc32(F.col("text").cast("binary")) % 5 == 0
+    kept = language.in_taught_languages(docs, per_language=200, loss=0.01)
+    before, after = docs.where(held).count(), kept.where(held).count()
+    assert before > 40_000 and before - after == -(-before // 100) - 1
