@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pitchwire.functions.codec import may_hold_true
 from pitchwire.operators.windows import window_counts
 from pitchwire.plans import streams
 from pitchwire.plans.cities import city_counts
@@ -404,3 +405,14 @@ def test_large_segments_are_several_files(spark):
     assert len(batches) == 4 and sum(b[3] for b in batches) == 400
     # Each micro-batch goes on where the one before it ended.
     assert [b[1] for b in batches] == [0, *[b[2] + 1 for b in batches[:-1]]]
+
+
+def test_verified_records_are_told_before_the_parse(spark):
+    # Made-up values: each way to write the word, and a record without it.
+    verified = ['"True"', '" TRUE "', "true", r'"\u0074rue"', r'"T\u0052U\u0045"']
+    values = [f'{{"user_name": "u{i}", "user_verified": {v}, "date": "2022-04-01 10:00:00"}}'.encode() for i, v in enumerate([*verified, "false"])]
+    records = [("ipl_raw", 0, i, T0, 0, None, bytearray(v)) for i, v in enumerate([*values, b"\xfftrue", b""])]
+    topic = spark.createDataFrame(records, TOPIC_RECORD_SCHEMA)
+    assert [r.offset for r in topic.where(may_hold_true("value")).orderBy("offset").collect()] == [0, 1, 2, 3, 4, 6]
+    (window,) = jobs.window_count_stream(topic).collect()
+    assert window["count"] == 5 and window.usernames == ["u0", "u1", "u2", "u3", "u4"]
